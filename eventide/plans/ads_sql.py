@@ -119,3 +119,14 @@ SELECT make_timestamptz((w_end - 60000) * 1000) AS window_start, make_timestampt
        count(*) AS clicks
 FROM w GROUP BY w_end ORDER BY w_end DESC LIMIT 24
 """
+
+kafka_source = """
+SELECT kafka_partition, kafka_offset, kafka_ts, value FROM ad_click_feed
+QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY seq) = 1
+"""
+
+publish_events_json = f"""
+SELECT json_object('advertiseId', aid, 'clickTime', click_ms, 'clickUserCity', city,
+                   'clickUserId', uid, 'clickUserProvince', province)::VARCHAR AS value
+FROM ({VALID_CLICKS})
+"""
