@@ -7,7 +7,7 @@ checks are exact and nothing leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Wire names of the ad-click record, in ascending order.
@@ -53,48 +53,54 @@ def as_integer(item: Column) -> Column:
              .when((kind == "STRING") & text.rlike(DIGITS), text.try_cast("bigint")))
 
 
-def decode_click(value: Column) -> Column:
-    """Decode an ad-click value into a struct with a validity reason.
+def with_click(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the decoded ad-click fields and a validity reason to ``df``.
 
-    Fields: ``aid``, ``click_ms``, ``uid``, ``province``, ``city`` and
-    ``reason``, which is null for a valid click or the first that applies of
-    ``null_value``, ``malformed``, ``missing_field`` and ``bad_type``.
-    Strings are returned exactly as sent.
+    Adds ``aid``, ``click_ms``, ``uid``, ``province``, ``city`` and ``reason``,
+    which is null for a valid click or the first that applies of
+    ``null_value``, ``malformed``, ``missing_field`` and ``bad_type``. Strings
+    are returned exactly as sent. The value is parsed once and each field is
+    read once: every stage is its own projection.
     """
-    obj = parse_object(value)
-    items = {k: field(obj, k) for k in CLICK_KEYS}
+    keys = {k: f"_j_{k}" for k in CLICK_KEYS}
+    d = df.withColumn("_j_obj", parse_object(F.col(value)))
+    d = d.withColumns({c: field(F.col("_j_obj"), k) for k, c in keys.items()})
+    d = d.withColumns({f"{c}_t": json_type(F.col(c)) for c in keys.values()})
     missing = F.lit(False)
-    for k in CLICK_KEYS:
-        missing = missing | is_blank(items[k])
-    click_ms = as_integer(items["clickTime"])
-    bad = click_ms.isNull()
+    for c in keys.values():
+        item, kind = F.col(c), F.col(f"{c}_t")
+        missing = missing | item.isNull() | (kind == "VOID") | (
+            (kind == "STRING") & (F.variant_get(item, "$", "string") == ""))
+    ct, ct_t = F.col(keys["clickTime"]), F.col(f"{keys['clickTime']}_t")
+    ct_text = F.variant_get(ct, "$", "string")
+    click_ms = (F.when(ct_t.isin(*INTEGER_TYPES), F.variant_get(ct, "$", "bigint"))
+                 .when((ct_t == "STRING") & ct_text.rlike(DIGITS), ct_text.try_cast("bigint")))
+    d = d.withColumns({"click_ms": click_ms, "_j_missing": missing})
+    bad = F.col("click_ms").isNull()
     for k in CLICK_STRING_KEYS:
-        bad = bad | (json_type(items[k]) != "STRING")
-    reason = (F.when(value.isNull(), F.lit("null_value"))
-               .when(obj.isNull(), F.lit("malformed"))
-               .when(missing, F.lit("missing_field"))
+        bad = bad | (F.col(f"{keys[k]}_t") != "STRING")
+    reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
+               .when(F.col("_j_obj").isNull(), F.lit("malformed"))
+               .when(F.col("_j_missing"), F.lit("missing_field"))
                .when(bad, F.lit("bad_type")))
-    return F.struct(
-        as_string(items["advertiseId"]).alias("aid"),
-        click_ms.alias("click_ms"),
-        as_string(items["clickUserId"]).alias("uid"),
-        as_string(items["clickUserProvince"]).alias("province"),
-        as_string(items["clickUserCity"]).alias("city"),
-        reason.alias("reason"),
-    )
-
-
-def decode_page_event(value: Column) -> Column:
-    """Decode a page-event value: ``user_id``, ``page_id`` (integers given bare or
+    names = {"advertiseId": "aid", "clickUserId": "uid", "clickUserProvince": "province", "clickUserCity": "city"}
+    d = d.withColumns({out: F.when(F.col(f"{keys[k]}_t") == "STRING", F.variant_get(F.col(keys[k]), "$", "string"))
+                       for k, out in names.items()} | {"reason": reason})
+    return d.drop("_j_obj", "_j_missing", *keys.values(), *[f"{c}_t" for c in keys.values()])
+
+
+def with_page_event(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add decoded page-event fields: ``user_id``, ``page_id`` (integers given bare or
     as quoted digits, leading zeros allowed), ``status`` (a string as given) and
     ``is_object`` (false when the value is not a JSON object)."""
-    obj = parse_object(value)
-    return F.struct(
-        as_integer(field(obj, "user_id")).alias("user_id"),
-        as_integer(field(obj, "page_id")).alias("page_id"),
-        as_string(field(obj, "status")).alias("status"),
-        obj.isNotNull().alias("is_object"),
-    )
+    d = df.withColumn("_j_obj", parse_object(F.col(value)))
+    d = d.withColumns({f"_j_{k}": field(F.col("_j_obj"), k) for k in ("user_id", "page_id", "status")})
+    return d.withColumns({
+        "user_id": as_integer(F.col("_j_user_id")),
+        "page_id": as_integer(F.col("_j_page_id")),
+        "status": as_string(F.col("_j_status")),
+        "is_object": F.col("_j_obj").isNotNull(),
+    }).drop("_j_obj", "_j_user_id", "_j_page_id", "_j_status")
 
 
 def encode_click(aid: Column, click_ms: Column, city: Column, uid: Column, province: Column) -> Column:

@@ -35,3 +35,19 @@ def partition_profile(df: DataFrame, stage: str) -> DataFrame:
 def skew_profile(df: DataFrame, n: int = 8) -> DataFrame:
     """Rows per partition as read (``before``) and after round-robin rebalancing (``after``)."""
     return partition_profile(df, "before").unionByName(partition_profile(rebalance(df, n), "after"))
+
+
+def input_partitions(df: DataFrame) -> int:
+    """Number of partitions the plan of ``df`` produces (planning only, no job)."""
+    return int(df._jdf.rdd().getNumPartitions())
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin before CPU-heavy per-row work when the input has
+    fewer partitions than the cluster has cores (a few large row groups).
+
+    A large input already has many more partitions than cores and is left
+    untouched, so no shuffle is added at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if input_partitions(df) < want else df

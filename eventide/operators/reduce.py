@@ -101,15 +101,19 @@ def _same_key(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
 
 
 def process_groups(df: DataFrame, keys: Sequence[str], order: str,
-                   fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:
+                   fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType,
+                   whole_batches: bool = False) -> DataFrame:
     """Run ``fn`` over all rows of each key group at once, rows sorted by ``order``.
 
     Rows are hash-partitioned by the keys and sorted within partitions, so a
     group's rows are contiguous; Arrow batches stream through ``mapInPandas``
-    and only the group that straddles a batch boundary is carried over. Many
-    small groups cost one Python call per batch, not one per group.
+    and only the group that straddles a batch boundary is carried over. With
+    ``whole_batches`` the function receives several complete groups at once
+    (sorted by keys, then order) and can work vectorized; otherwise it is
+    called once per group.
     """
     keys = list(keys)
+    apply = (lambda pdf: fn(pdf)) if whole_batches else (lambda pdf: _apply_sorted(pdf, keys, order, fn))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
@@ -123,9 +127,9 @@ def process_groups(df: DataFrame, keys: Sequence[str], order: str,
             tail = _same_key(k, last)
             carry, ready = pdf[tail], pdf[~tail]
             if len(ready):
-                yield _apply_sorted(ready, keys, order, fn)
+                yield apply(ready)
         if carry is not None and len(carry):
-            yield _apply_sorted(carry, keys, order, fn)
+            yield apply(carry)
 
     return df.repartition(*keys).sortWithinPartitions(*keys, order).mapInPandas(run, schema)
 

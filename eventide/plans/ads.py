@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.json import decode_click, encode_click
+from eventide.functions.json import encode_click, with_click
 from eventide.functions.timefmt import bucket_end, clock_label, floor_to, local_day
+from eventide.operators.layout import spread_small_input
 from eventide.operators.scan import DEFAULT_BUCKET_WIDTH, prefix_scan
 from eventide.sources.tables import read_table
 from eventide.sources.topics import first_delivery, land_topic
@@ -30,11 +31,8 @@ def decoded_records(feed: DataFrame) -> DataFrame:
     Decoding happens before the offset de-duplication, so the shuffle carries
     the narrow decoded fields, plus the raw value only for invalid records.
     """
-    c = decode_click(F.col("value")).alias("c")
-    narrow = feed.select("seq", "kafka_partition", "kafka_offset", "value", c).select(
-        "seq", "kafka_partition", "kafka_offset",
-        F.when(F.col("c.reason").isNotNull(), F.col("value")).alias("value"),
-        "c.aid", "c.click_ms", "c.uid", "c.province", "c.city", "c.reason")
+    decoded = with_click(spread_small_input(feed.select("seq", "kafka_partition", "kafka_offset", "value")))
+    narrow = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     return first_delivery(narrow, ["seq", "value", "aid", "click_ms", "uid", "province", "city", "reason"])
 
 

@@ -214,25 +214,26 @@ WINDOW_SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def summarize_window(rows: pd.DataFrame) -> pd.DataFrame:
-    """A user function over all orders of one user and window: count, money, the first
-    and last order by arrival, and the spread of event times."""
-    rows = rows.sort_values("seq")
-    money = rows["money"].dropna()
-    return pd.DataFrame({
-        "user_id": [rows["user_id"].iloc[0]], "window_start": [rows["window_start"].iloc[0]],
-        "orders": [len(rows)], "money": [int(money.sum()) if len(money) else None],
-        "first_order_id": [rows["order_id"].iloc[0]], "last_order_id": [rows["order_id"].iloc[-1]],
-        "span_ms": [int(rows["create_ms"].max() - rows["create_ms"].min())],
-    })
-
-
-def process_windows(orders: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame] = summarize_window,
+def summarize_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """A user function over complete (user, window) groups of orders, sorted by
+    arrival: per group the count, money (null when all amounts are null), the
+    first and last order by arrival and the spread of event times."""
+    g = rows.groupby(["user_id", "window_start"], dropna=False, sort=False)
+    out = pd.DataFrame({
+        "orders": g["seq"].size(), "money": g["money"].sum(min_count=1),
+        "first_order_id": g["order_id"].first(), "last_order_id": g["order_id"].last(),
+        "span_ms": g["create_ms"].max() - g["create_ms"].min(),
+    }).reset_index()
+    return out.astype({"money": "Int64", "orders": "int64", "span_ms": "int64"})[
+        ["user_id", "window_start", "orders", "money", "first_order_id", "last_order_id", "span_ms"]]
+
+
+def process_windows(orders: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame] = summarize_windows,
                     schema: T.StructType = WINDOW_SUMMARY_SCHEMA, size: str = "5 seconds") -> DataFrame:
     """Run a user function over all rows of each (user, event-time window) at once."""
     rows = orders.select("seq", "order_id", "user_id", "money", "create_ms",
                          F.window(F.timestamp_millis("create_ms"), size).start.alias("window_start"))
-    return process_groups(rows, ["user_id", "window_start"], "seq", fn, schema)
+    return process_groups(rows, ["user_id", "window_start"], "seq", fn, schema, whole_batches=True)
 
 
 def udf_window_process(spark: SparkSession, root: str) -> DataFrame:

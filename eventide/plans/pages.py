@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.json import decode_page_event
+from eventide.functions.json import with_page_event
 from eventide.sources.tables import read_table
 from eventide.sources.topics import distinct_offsets
 
@@ -20,10 +20,8 @@ def page_event_table(feed: DataFrame) -> DataFrame:
     """One typed row per offset: ids as integers (bare or quoted digits), status as given,
     ``valid`` false when the value is not a JSON object."""
     records = distinct_offsets(feed, ["kafka_partition", "kafka_offset", "value"])
-    e = decode_page_event(F.col("value")).alias("e")
-    return records.select("kafka_partition", "kafka_offset", e).select(
-        "kafka_partition", "kafka_offset", "e.user_id", "e.page_id", "e.status",
-        F.col("e.is_object").alias("valid"))
+    return with_page_event(records).select("kafka_partition", "kafka_offset", "user_id", "page_id", "status",
+                                           F.col("is_object").alias("valid"))
 
 
 def successful_events(table: DataFrame) -> DataFrame:
