@@ -68,25 +68,29 @@ def prefix_scan(df: DataFrame, order: str, aggs: Mapping[str, tuple[str, str | C
     d, part = _null_safe_keys(df.withColumn(_BUCKET, F.floor(F.col(order) / F.lit(bucket_width))), keys)
     part = part + [_BUCKET]
     ordering = [F.col(order)] + [F.col(c) for c in tiebreak]
-    frame = (Window.partitionBy(*part).orderBy(*ordering)
-             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    w = Window.partitionBy(*part).orderBy(*ordering)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
 
     values = {name: (how, F.col(v) if isinstance(v, str) else v) for name, (how, v) in aggs.items()}
-    local, total = {}, []
+    running, local, total = {}, {}, []
     for name, (how, v) in values.items():
         vcol = f"_scan_v_{name}"
         d = d.withColumn(vcol, v)
         c = F.col(vcol)
         if how == "last":
-            local[f"_scan_l_{name}"] = F.last(c, ignorenulls=True).over(frame)
-            rank = F.when(c.isNotNull(), F.struct(*ordering))
-            total.append(F.max_by(c, rank).alias(f"_scan_t_{name}"))
+            running[f"_scan_r_{name}"] = F.last(c, ignorenulls=True).over(upto)
         elif how in ("sum", "max", "min", "count"):
-            fn = getattr(F, how)
-            local[f"_scan_l_{name}"] = fn(c).over(frame)
-            total.append(fn(c).alias(f"_scan_t_{name}"))
+            running[f"_scan_r_{name}"] = getattr(F, how)(c).over(upto)
         else:
             raise ValueError(f"unknown prefix aggregate {how!r}")
+    d = d.withColumns(running)
+    for name in values:
+        r = F.col(f"_scan_r_{name}")
+        # Earlier rows only: the running value of the previous row in the same window order.
+        local[f"_scan_l_{name}"] = r if inclusive else F.lag(r, 1).over(w)
+        # The bucket total is the running value at the bucket's last row. Deriving it
+        # from the window output keeps one scan and one exchange for both branches.
+        total.append(F.max_by(r, F.struct(*ordering)).alias(f"_scan_t_{name}"))
     d = d.withColumns(local)
 
     before = Window.partitionBy(*part[:-1]).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

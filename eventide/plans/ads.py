@@ -94,11 +94,13 @@ def frozen_click_counts(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> Da
 
     A click counts unless an earlier click banned its user. No group can hold
     more than threshold+1 counted clicks, so only each group's first
-    threshold+1 clicks are needed: the counts come from that bounded table.
+    threshold+1 clicks are needed: the counts come from that bounded table,
+    with each user's banning click found by a window over the user's rows of it.
     """
     head = _first_clicks_per_group(clicks, threshold + 1)
-    bans = _bans(head, threshold).select("uid", "ban_seq")
-    counted = head.select("day", "uid", "aid", "seq").join(bans, "uid", "left").where(
+    # The user's banning click, over the bounded head rows of all its (day, ad) groups.
+    ban_seq = F.min(F.when(F.col("_n") == threshold + 1, F.col("seq"))).over(Window.partitionBy("uid"))
+    counted = head.withColumn("ban_seq", ban_seq).where(
         F.col("ban_seq").isNull() | (F.col("seq") <= F.col("ban_seq")))
     return counted.groupBy("day", "uid", "aid").agg(F.count(F.lit(1)).alias("count"))
 

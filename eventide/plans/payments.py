@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from eventide.functions.numeric import MONEY, exact_price, round_money
 from eventide.functions.timefmt import MS_PER_DAY, UTC_PLUS_8_MS, local_day
 from eventide.operators.reduce import MergeableAggregate
+from eventide.session import materialize
 from eventide.sources.tables import read_table
 
 FEED = "category_payments"
@@ -62,9 +63,11 @@ def leaderboard(payments: DataFrame, k: int = 3, offset_ms: int = UTC_PLUS_8_MS)
     """
     sec = F.floor(F.unix_micros("paid_at") / F.lit(1_000_000))
     day_no = F.floor((sec * 1000 + F.lit(offset_ms)) / F.lit(MS_PER_DAY))
-    per_sec = (counted_payments(payments)
-               .groupBy(day_no.alias("day_no"), sec.alias("sec"), "category")
-               .agg(F.sum(exact_price(F.col("price"))).alias("amount")))
+    # Per-second sums are bounded by seconds x categories; they feed three
+    # branches, so they are computed once.
+    per_sec = materialize(counted_payments(payments)
+                          .groupBy(day_no.alias("day_no"), sec.alias("sec"), "category")
+                          .agg(F.sum(exact_price(F.col("price"))).alias("amount")))
     by_cat = Window.partitionBy("day_no", "category").orderBy("sec")
     running = per_sec.withColumn("cum", F.sum("amount").over(by_cat.rowsBetween(Window.unboundedPreceding, 0)))
     ticks = per_sec.select("day_no", "sec").distinct()

@@ -55,3 +55,21 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once for several consumers.
+
+    With a shared checkpoint folder configured, the rows are written there and
+    the lineage is cut (``checkpoint``), so a lost executor does not recompute
+    them. Without one, they are kept with ``persist`` (memory, then disk) and
+    recomputed from lineage if lost. Use it for aggregated, bounded data only.
+    """
+    from pyspark import StorageLevel
+
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None and df.sparkSession.conf.get(CHECKPOINT_CONF, None):
+        sc.setCheckpointDir(df.sparkSession.conf.get(CHECKPOINT_CONF))
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
