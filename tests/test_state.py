@@ -6,6 +6,8 @@ import os
 import uuid
 
 import pytest
+
+import compare
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, reviews, sensors
@@ -80,3 +82,22 @@ def test_review_deadlines_stream_equals_batch(spark, scratch, parts):
     got = sorted(tuple(r) for r in out.where("order_id <> '~end'").collect())
     want = sorted(tuple(r) for r in reviews.auto_review(finished, revs, 5000).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_late_window_stream_equals_batch_across_restarts(spark, scratch, parts):
+    from conftest import data_root
+    from eventide.plans import orders as order_jobs
+    from eventide.streaming.lateness import late_window_stream, read_window_totals
+
+    feed = spark.read.parquet(f"{data_root()}/odd/money_orders.parquet")
+    stream = _replay(spark, feed, f"{scratch}/in", parts)
+    # Run twice on the same checkpoint: the second run finds nothing new and changes nothing.
+    for _ in range(2):
+        late_window_stream(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
+    want = order_jobs.late_window_outputs(feed)
+    got_main = read_window_totals(spark, f"{scratch}/out")
+    got_late = spark.read.parquet(f"{scratch}/out/late").drop("batch_id", "attempt")
+    for got, expect in ((got_main, want["main"]), (got_late, want["late"])):
+        g, w = compare.rows_of_spark(got), compare.rows_of_spark(expect)
+        assert g == w, compare.diff(g, w)
