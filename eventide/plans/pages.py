@@ -31,9 +31,15 @@ def successful_events(table: DataFrame) -> DataFrame:
             .select("user_id", "page_id", "status"))
 
 
-def invalid_events(table: DataFrame) -> DataFrame:
-    """Records that are not JSON objects or lack integer ids, for the quarantine table."""
-    return table.where(~F.col("valid") | F.col("user_id").isNull() | F.col("page_id").isNull())
+def invalid_events(feed: DataFrame) -> DataFrame:
+    """Records that are not JSON objects (``malformed``) or lack an integer user or page
+    id (``bad_id``), once per offset, with the value as received."""
+    records = distinct_offsets(feed, ["kafka_partition", "kafka_offset", "value"])
+    events = with_page_event(records)
+    reason = (F.when(~F.col("is_object"), F.lit("malformed"))
+               .when(F.col("user_id").isNull() | F.col("page_id").isNull(), F.lit("bad_id")))
+    return (events.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("kafka_partition", "kafka_offset", "value", "reason"))
 
 
 def to_json_messages(df: DataFrame) -> DataFrame:
@@ -50,3 +56,8 @@ def json_topic_table(spark: SparkSession, root: str, name: str = "page_events")
 def status_filter_etl(spark: SparkSession, root: str) -> DataFrame:
     """Successful page events copied as typed rows."""
     return successful_events(page_event_table(read_table(spark, root, FEED)))
+
+
+def page_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Page-event records that cannot be typed, with the reason, for a quarantine table."""
+    return invalid_events(read_table(spark, root, FEED))

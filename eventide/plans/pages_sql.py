@@ -23,3 +23,14 @@ status_filter_etl = f"""
 SELECT user_id, page_id, status FROM ({json_topic_table})
 WHERE valid AND user_id IS NOT NULL AND page_id IS NOT NULL AND status = 'success'
 """
+
+page_event_quarantine = f"""
+SELECT kafka_partition, kafka_offset, value,
+       CASE WHEN NOT ok THEN 'malformed' ELSE 'bad_id' END AS reason
+FROM (
+  SELECT *, {_INT.format(k="user_id")} AS user_id, {_INT.format(k="page_id")} AS page_id FROM (
+    SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, value,
+           value IS NOT NULL AND regexp_matches(value, '^\\s*\\{{') AND coalesce(json_valid(value), false) AS ok
+    FROM page_status_feed))
+WHERE NOT ok OR user_id IS NULL OR page_id IS NULL
+"""

@@ -148,6 +148,11 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return readings(read_table(spark, root, FEED))
 
 
+def sensor_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor lines set aside by the parser: ``seq``, the line as received and the reason."""
+    return quarantined_lines(read_table(spark, root, FEED))
+
+
 def parse_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Typed ``seq, sensor_id, count`` rows of the valid sensor lines."""
     return _readings(spark, root).select("seq", "sensor_id", "count")

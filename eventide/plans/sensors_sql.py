@@ -83,3 +83,16 @@ SELECT sensor_id, min(arrived_at) AS session_start, make_timestamptz(max(t) + 10
        sum(count)::BIGINT AS total, count(*) AS lines
 FROM s GROUP BY sensor_id, sid
 """
+
+sensor_quarantine = """
+SELECT seq, line, CASE
+    WHEN len(string_split(line, ',')) < 2 THEN 'too_few_fields'
+    WHEN split_part(line, ',', 1) = '' THEN 'empty_sensor'
+    WHEN NOT regexp_full_match(string_split(line, ',')[2], '-?[0-9]+') THEN 'not_an_integer'
+    ELSE 'out_of_range' END AS reason
+FROM sensor_lines
+WHERE NOT (len(string_split(line, ',')) >= 2
+  AND split_part(line, ',', 1) <> ''
+  AND regexp_full_match(string_split(line, ',')[2], '-?[0-9]+')
+  AND TRY_CAST(string_split(line, ',')[2] AS INTEGER) IS NOT NULL)
+"""
