@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.lateness import (LATE, ON_TIME, TOO_LATE, classify_lateness, route_late,
-                                         watermark_trace as trace_watermark, window_firings)
+from eventide.operators.lateness import classify_lateness, route_late, window_firings
+from eventide.operators.lateness import watermark_trace as trace_watermark
 from eventide.operators.layout import compact, rebalance as spread, skew_profile
 from eventide.operators.scan import DEFAULT_BUCKET_WIDTH, prefix_scan
 from eventide.operators.reduce import process_groups
@@ -240,5 +240,3 @@ def udf_window_process(spark: SparkSession, root: str) -> DataFrame:
     """A user summary of every user's 5 s window of orders."""
     return process_windows(_orders(spark, root))
 
-
-__all__ = ["ON_TIME", "LATE", "TOO_LATE"]

@@ -155,3 +155,18 @@ def leaderboard_stream(payments: DataFrame, totals: str, board: str, checkpoint:
          .write.parquet(f"{board}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
 
     return _start(sums, checkpoint, rank, "update", available_now, interval)
+
+
+def land_topic_stream(records: DataFrame, sink: str, checkpoint: str, redelivery_window: str = "2 hours",
+                      available_now: bool = False) -> StreamingQuery:
+    """Land a topic into a Parquet folder, every record's value as text, once per offset.
+
+    Positions come from the checkpoint on restart (never from consumer-group
+    offsets), and the file sink commits each batch once.
+    """
+    landed = first_deliveries(records, redelivery_window).select(
+        "kafka_partition", "kafka_offset", "kafka_ts", "value")
+    w = (landed.writeStream.format("parquet").outputMode("append").option("path", sink)
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()

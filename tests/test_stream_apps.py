@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -16,8 +18,8 @@ from eventide.streaming.apps import (latest_snapshots, leaderboard_stream, page_
 def _split(spark, table: str, folder: str, parts: int, order: str = "kafka_ts"):
     """Land a feed as ``parts`` files cut by ``order`` ranges, in order."""
     df = spark.read.parquet(f"{data_root()}/sf0.001/{table}.parquet")
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(order, *(
-        ["seq"] if "seq" in df.columns else ["kafka_partition", "kafka_offset"]))))
+    tiebreak = ["seq"] if "seq" in df.columns else ["kafka_partition", "kafka_offset"]
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order, *tiebreak)))
     os.makedirs(folder)
     for i in range(1, parts + 1):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/tmp{i}")
@@ -58,7 +60,7 @@ def test_trend_snapshots_have_sorted_points(spark, scratch):
     snaps = latest_snapshots(spark, f"{scratch}/snap").collect()
     assert snaps
     for r in snaps:
-        points = __import__("json").loads(r.snapshot)
+        points = json.loads(r.snapshot)
         labels = [p["xtime"] for p in points]
         assert labels == sorted(labels) and 1 <= len(points) <= 6
         assert all(isinstance(p["yclick"], str) for p in points)
@@ -74,3 +76,15 @@ def test_leaderboard_stream_ranks_whole_day(spark, scratch):
     assert board.count() > 0
     per_batch = board.groupBy("batch_id", "day").agg(F.max("rank").alias("k"), F.countDistinct("category").alias("n"))
     assert all(r.k == r.n and r.k <= 3 for r in per_batch.collect())
+
+
+def test_topic_landing_keeps_one_row_per_offset_across_restarts(spark, scratch):
+    from eventide.sources.topics import land_topic
+    from eventide.streaming.apps import land_topic_stream
+
+    feed = _split(spark, "ad_click_feed", f"{scratch}/feed", 3)
+    for _ in range(2):
+        land_topic_stream(topic_replay(spark, f"{scratch}/feed"), f"{scratch}/landed", f"{scratch}/ck",
+                          available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/landed")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, land_topic(feed).collect()))
