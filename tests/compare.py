@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from decimal import Decimal
 
@@ -33,7 +34,7 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "isoformat"):
         if getattr(v, "tzinfo", None) is not None:
-            v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
