@@ -53,9 +53,16 @@ def json_topic_table(spark: SparkSession, root: str, name: str = "page_events")
     return spark.table(name)
 
 
-def status_filter_etl(spark: SparkSession, root: str) -> DataFrame:
-    """Successful page events copied as typed rows."""
-    return successful_events(page_event_table(read_table(spark, root, FEED)))
+SUCCESSFUL_EVENTS_SQL = """
+SELECT user_id, page_id, status FROM {table}
+WHERE valid AND user_id IS NOT NULL AND page_id IS NOT NULL AND status = 'success'
+"""
+
+
+def status_filter_etl(spark: SparkSession, root: str, table: str = "page_events") -> DataFrame:
+    """Successful page events copied as typed rows, selected in SQL from the typed topic table."""
+    json_topic_table(spark, root, table)
+    return spark.sql(SUCCESSFUL_EVENTS_SQL.format(table=table))
 
 
 def page_event_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -179,7 +179,9 @@ def test_observed_count_without_second_pass(spark):
 def test_rebalance_bounds(spark):
     from eventide.operators.layout import compact, partition_profile, rebalance
 
-    df = spark.range(0, 1001).where("id > 100").coalesce(3)
+    from eventide.sources.tables import sequence
+
+    df = sequence(spark, 0, 1000).where("value > 100").coalesce(3)
     sizes = [r.rows for r in partition_profile(rebalance(df, 3), "after").collect()]
     assert sum(sizes) == 900 and len(sizes) == 3 and all(297 <= s <= 303 for s in sizes)
     assert compact(df, 1).rdd.getNumPartitions() == 1
@@ -221,3 +223,11 @@ def test_bucketed_scan_equals_single_window(spark, how, inclusive):
         if how == "count" and not inclusive:
             want = {(s, e or 0) for s, e in want}
         assert got == want, width
+
+
+def test_blacklisted_users_are_skipped(spark):
+    from eventide.operators.relational import drop_listed
+
+    clicks = spark.createDataFrame([("u1", 1), ("u2", 2), ("u1", 3), (None, 4)], "uid string, seq long")
+    bans = spark.createDataFrame([("u1",), ("u1",)], "uid string")
+    assert sorted(r.seq for r in drop_listed(clicks, bans, "uid").collect()) == [2, 4]
