@@ -142,8 +142,8 @@ def leaderboard_stream(payments: DataFrame, totals: str, board: str, checkpoint:
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
-        days = [r.day for r in batch.select("day").distinct().collect()]
-        current = store.read().where(F.col("day").isin(days)).withColumn("category_total", round_money("amount"))
+        days = batch.select("day").distinct()
+        current = store.read().join(days, "day", "left_semi").withColumn("category_total", round_money("amount"))
         per_day = Window.partitionBy("day")
         ranked = (current.withColumns({
             "total": round_money(F.sum("category_total").over(per_day)),
