@@ -85,3 +85,14 @@ def test_results_do_not_depend_on_partition_count(spark):
             assert sorted(map(repr, j(spark, folder).collect())) == first[j.__name__], j.__name__
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 30])
+def test_task_map_lookup_equals_broadcast_lookup(spark, limit):
+    from eventide.plans import students
+
+    folder = f"{data_root()}/odd"
+    scores = spark.read.parquet(f"{folder}/exam_scores.parquet")
+    got = students.name_with_task_map(scores, f"{folder}/student_roster.parquet", limit)
+    want = students.broadcast_lookup(spark, folder)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
