@@ -101,3 +101,29 @@ def test_late_window_stream_equals_batch_across_restarts(spark, scratch, parts):
     for got, expect in ((got_main, want["main"]), (got_late, want["late"])):
         g, w = compare.rows_of_spark(got), compare.rows_of_spark(expect)
         assert g == w, compare.diff(g, w)
+
+
+def test_click_fraud_state_survives_a_restart(spark, scratch):
+    rows = [("u1", "A")] * 40 + [("u2", "A")] * 30 + [("u1", "A")] * 30 + [("u1", "B")] * 5
+    data = [(i + 1, aid, uid, "2026-11-01") for i, (uid, aid) in enumerate(rows)]
+    clicks = spark.createDataFrame(data, "seq long, aid string, uid string, day string")
+    stream = _replay(spark, clicks, f"{scratch}/in", 3)
+    folder = f"{scratch}/in/flat"
+    files = sorted(os.listdir(folder))
+    os.makedirs(f"{scratch}/held")
+    os.rename(f"{folder}/{files[-1]}", f"{scratch}/held/{files[-1]}")
+    def run():
+        (click_fraud_stream(stream).writeStream.format("parquet").option("path", f"{scratch}/out")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination())
+
+    run()
+    os.rename(f"{scratch}/held/{files[-1]}", f"{folder}/{files[-1]}")
+    run()
+    rows_all = spark.read.parquet(f"{scratch}/out").collect()
+    bans = sorted((r.uid, r.aid, r.ban_seq) for r in rows_all if r.kind == "ban")
+    assert bans == [("u1", "A", 91)]
+    latest = {}
+    for r in rows_all:
+        if r.kind == "count":
+            latest[(r.uid, r.aid)] = max(latest.get((r.uid, r.aid), 0), r["count"])
+    assert latest == {("u1", "A"): 61, ("u2", "A"): 30}

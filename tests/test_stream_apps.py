@@ -88,3 +88,18 @@ def test_topic_landing_keeps_one_row_per_offset_across_restarts(spark, scratch):
                           available_now=True).awaitTermination()
     got = spark.read.parquet(f"{scratch}/landed")
     assert sorted(map(repr, got.collect())) == sorted(map(repr, land_topic(feed).collect()))
+
+
+def test_region_counts_survive_a_restart(spark, scratch):
+    feed = _split(spark, "ad_click_feed", f"{scratch}/all", 3)
+    os.makedirs(f"{scratch}/feed")
+    for i, name in enumerate(sorted(n for n in os.listdir(f"{scratch}/all") if n.endswith(".parquet"))):
+        os.rename(f"{scratch}/all/{name}", f"{scratch}/feed/{name}")
+        if i == 1:
+            continue  # land two files before the first run, the third before the restart
+        for q in region_counts_stream(topic_replay(spark, f"{scratch}/feed"), f"{scratch}/table", f"{scratch}/q",
+                                      f"{scratch}/ck", available_now=True):
+            q.awaitTermination()
+    got = KeyedTable(spark, f"{scratch}/table", ["day", "province", "city", "aid"]).read()
+    want = ads.clicks_by_region(ads.valid_clicks(feed))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
