@@ -48,3 +48,9 @@ def clock_label(ms: Column, offset_ms: int = UTC_PLUS_8_MS) -> Column:
 def bucket_end(ms: Column, size_ms: int = 10_000) -> Column:
     """End of the epoch-aligned bucket holding ``ms``: second :09 maps to :10, :10 to :20."""
     return floor_to(ms, size_ms) + F.lit(size_ms)
+
+
+def local_day_window(ts: Column, offset_hours: int = 8) -> Column:
+    """One-day event-time window starting at local midnight of a fixed UTC offset
+    (a ``window`` struct, usable on streams with a watermark)."""
+    return F.window(ts, "1 day", "1 day", f"{-offset_hours} hours")

@@ -69,12 +69,18 @@ def register_view(spark: SparkSession, root: str, name: str = "orders_rowtime")
     return spark.sql(f"SELECT * FROM {name}")
 
 
+def extreme_rows(df: DataFrame, key: str, by: str, order: str, columns: list[str], largest: bool = True) -> DataFrame:
+    """Per key, the whole row with the largest (or smallest) ``by``; the earliest
+    ``order`` wins ties. Rows with a null ``by`` are ignored. A partial aggregate."""
+    rank = F.struct(F.col(by), -F.col(order)) if largest else F.struct(-F.col(by), -F.col(order))
+    best = F.max_by(F.struct(*columns), rank)
+    return (df.where(F.col(by).isNotNull()).groupBy(key).agg(best.alias("b"))
+            .select(key, *[F.col(f"b.{c}") for c in columns]))
+
+
 def max_by_amount(orders: DataFrame) -> DataFrame:
     """Per user, the whole order with the largest amount, the earliest (least seq) on ties."""
-    best = F.max_by(F.struct("seq", "order_id", "money", "create_ms"),
-                    F.struct(F.col("money"), -F.col("seq")))
-    return (orders.where(F.col("money").isNotNull()).groupBy("user_id").agg(best.alias("b"))
-            .select("user_id", "b.seq", "b.order_id", "b.money", "b.create_ms"))
+    return extreme_rows(orders, "user_id", "money", "seq", ["seq", "order_id", "money", "create_ms"])
 
 
 def keyed_max_by(spark: SparkSession, root: str) -> DataFrame:

@@ -34,9 +34,16 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
         "seq", "arrived_at", "line", "r.sensor_id", "r.count", "r.reason")
 
 
-def readings(lines: DataFrame) -> DataFrame:
-    """Valid readings: ``seq, arrived_at, sensor_id, count``."""
-    return parsed_lines(lines).where(F.col("reason").isNull()).select("seq", "arrived_at", "sensor_id", "count")
+def readings(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Valid readings: ``seq, arrived_at, sensor_id, count``.
+
+    With ``strict`` a bad line fails the job (with its reason) instead of being
+    set aside."""
+    parsed = parsed_lines(lines)
+    if strict:
+        check = F.assert_true(F.col("reason").isNull(), F.concat(F.lit("bad sensor line: "), F.col("reason")))
+        return parsed.where(check.isNull()).select("seq", "arrived_at", "sensor_id", "count")
+    return parsed.where(F.col("reason").isNull()).select("seq", "arrived_at", "sensor_id", "count")
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:

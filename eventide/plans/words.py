@@ -130,6 +130,15 @@ def apply_row_functions(words: DataFrame, keep: Callable[[str], bool], pair: Cal
     return words.mapInPandas(run, "word string, one int")
 
 
+def vectorized_predicate(fn: Callable[[str], bool]):
+    """A user predicate on strings as a pandas UDF (Arrow batches, one call per batch)."""
+    @F.pandas_udf("boolean")
+    def keep(values: pd.Series) -> pd.Series:
+        return values.map(fn).astype(bool)
+
+    return keep
+
+
 def udf_scalar(spark: SparkSession, root: str, banned: str = BANNED) -> DataFrame:
     """User predicate drops the banned word, user map pairs each word with 1."""
     words = _lines(spark, root).select(F.explode(tokens(F.col("value"))).alias("word"))

@@ -69,3 +69,13 @@ def write_topic(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     (df.select(*cols).write.format("kafka")
        .option("kafka.bootstrap.servers", bootstrap_servers)
        .option("topic", topic).save())
+
+
+def write_topic_stream(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
+    """Publish a stream's ``value`` column (and ``key`` when present) to a topic.
+
+    Delivery is at least once; the checkpoint records what was published."""
+    cols = [c for c in ("key", "value") if c in df.columns]
+    return (df.select(*cols).writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())

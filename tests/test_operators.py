@@ -231,3 +231,28 @@ def test_blacklisted_users_are_skipped(spark):
     clicks = spark.createDataFrame([("u1", 1), ("u2", 2), ("u1", 3), (None, 4)], "uid string, seq long")
     bans = spark.createDataFrame([("u1",), ("u1",)], "uid string")
     assert sorted(r.seq for r in drop_listed(clicks, bans, "uid").collect()) == [2, 4]
+
+
+def test_strict_parsing_fails_on_bad_lines(spark):
+    lines = spark.createDataFrame([(1, "9,3"), (2, "9;3")], "seq long, line string").withColumn(
+        "arrived_at", F.current_timestamp())
+    assert sensors.readings(lines.where("seq = 1"), strict=True).count() == 1
+    with pytest.raises(Exception, match="bad sensor line"):
+        sensors.readings(lines, strict=True).collect()
+
+
+def test_smallest_row_and_local_day_window(spark):
+    from eventide.functions.timefmt import local_day_window
+
+    df = _orders(spark, [1, 2, 3], users=[1, 1, 2]).withColumn("money", F.col("seq") * 10)
+    low = {r.user_id: r.seq for r in orders.extreme_rows(df, "user_id", "money", "seq", ["seq"], False).collect()}
+    assert low == {1: 1, 2: 3}
+    ts = spark.createDataFrame([(dt.datetime(2026, 11, 1, 16, 0, tzinfo=UTC),)], "ts timestamp")
+    w = ts.select(local_day_window(F.col("ts")).alias("w")).first().w
+    assert w.start == dt.datetime(2026, 11, 1, 16, 0) and w.end == dt.datetime(2026, 11, 2, 16, 0)
+
+
+def test_vectorized_user_predicate(spark):
+    words_df = spark.createDataFrame([("a",), ("zorbit",), ("Zorbit",)], "word string")
+    keep = words.vectorized_predicate(words.keep_token)
+    assert sorted(r.word for r in words_df.where(keep(F.col("word"))).collect()) == ["Zorbit", "a"]
