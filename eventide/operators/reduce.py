@@ -7,7 +7,7 @@ pieces after, so no group is ever gathered whole:
 * ``ordered_fold`` folds an associative binary function in order: each
   (key, order bucket) is folded in order, then the bucket results are folded
   in bucket order.
-* ``MergeableAggregate`` is the create/add/merge/finish contract of a
+* ``MergeableAggregate`` is the create/add/merge/finish interface of a
   mergeable aggregate: ``add`` runs per partition chunk (map side), ``merge``
   combines partial states per key after the shuffle, ``finish`` shapes the
   result.
