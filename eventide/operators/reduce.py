@@ -32,24 +32,26 @@ from eventide.operators.scan import DEFAULT_BUCKET_WIDTH
 def ordered_fold(df: DataFrame, key: str, order: str, value: str, fn: Callable[[Any, Any], Any],
                  out: str = "total", out_type: T.DataType = T.LongType(),
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Fold ``value`` per ``key`` in ``order`` with an associative ``fn``."""
-    key_type = df.schema[key].dataType
+    """Fold ``value`` per ``key`` in ``order`` with an associative ``fn``.
+
+    Each (key, order bucket) is folded in order, then each key's bucket results
+    are folded in bucket order; both passes stream sorted partitions through
+    ``process_groups``, so no group holds more than one bucket of rows.
+    """
+    key_field = df.schema[key]
     bucketed = df.select(key, order, value, F.floor(F.col(order) / bucket_width).alias("_bucket"))
 
     def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
         acc = functools.reduce(fn, pdf[value].tolist())
         return pd.DataFrame({key: [pdf[key].iloc[0]], "_bucket": [pdf["_bucket"].iloc[0]], "_acc": [acc]})
 
     def fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_bucket")
         return pd.DataFrame({key: [pdf[key].iloc[0]], out: [functools.reduce(fn, pdf["_acc"].tolist())]})
 
-    part_schema = T.StructType([T.StructField(key, key_type), T.StructField("_bucket", T.LongType()),
-                                T.StructField("_acc", out_type)])
-    final_schema = T.StructType([T.StructField(key, key_type), T.StructField(out, out_type)])
-    partial = bucketed.groupBy(key, "_bucket").applyInPandas(fold_bucket, part_schema)
-    return partial.groupBy(key).applyInPandas(fold_key, final_schema)
+    part_schema = T.StructType([key_field, T.StructField("_bucket", T.LongType()), T.StructField("_acc", out_type)])
+    final_schema = T.StructType([key_field, T.StructField(out, out_type)])
+    partial = process_groups(bucketed, [key, "_bucket"], order, fold_bucket, part_schema)
+    return process_groups(partial, [key], "_bucket", fold_key, final_schema)
 
 
 @dataclass
@@ -61,6 +63,7 @@ class MergeableAggregate:
     add: Callable[[Any, pd.Series], Any]
     merge: Callable[[Any, Any], Any]
     finish: Callable[[Any], Any]
+    max_keys: int = 100_000
 
     def apply(self, df: DataFrame, keys: Sequence[str], value: str, out: str,
               out_type: T.DataType) -> DataFrame:
@@ -69,14 +72,23 @@ class MergeableAggregate:
         key_fields = [df.schema[k] for k in keys]
         create, add, merge, finish = self.create, self.add, self.merge, self.finish
 
+        max_keys = self.max_keys
+
+        def flush(states: dict[tuple, Any]) -> pd.DataFrame:
+            return pd.DataFrame([(*k, pickle.dumps(s)) for k, s in states.items()], columns=[*keys, "_state"])
+
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             states: dict[tuple, Any] = {}
             for pdf in batches:
                 for k, grp in pdf.groupby(keys, dropna=False, sort=False):
                     k = k if isinstance(k, tuple) else (k,)
                     states[k] = add(states.get(k, create()), grp[value])
-            rows = [(*k, pickle.dumps(s)) for k, s in states.items()]
-            yield pd.DataFrame(rows, columns=[*keys, "_state"])
+                if len(states) >= max_keys:
+                    # Bounded map-side memory: emit partial states early; the merge combines them.
+                    yield flush(states)
+                    states = {}
+            if states:
+                yield flush(states)
 
         def final(pdf: pd.DataFrame) -> pd.DataFrame:
             states = [pickle.loads(b) for b in pdf["_state"]]

@@ -256,3 +256,31 @@ def test_vectorized_user_predicate(spark):
     words_df = spark.createDataFrame([("a",), ("zorbit",), ("Zorbit",)], "word string")
     keep = words.vectorized_predicate(words.keep_token)
     assert sorted(r.word for r in words_df.where(keep(F.col("word"))).collect()) == ["Zorbit", "a"]
+
+
+@pytest.mark.parametrize("width", [2, 1 << 22])
+def test_ordered_fold_keeps_order(spark, width):
+    from pyspark.sql import types as T
+
+    from eventide.operators.reduce import ordered_fold
+
+    rows = [(s, k, ch) for s, (k, ch) in enumerate([("a", "x"), ("b", "p"), ("a", "y"), ("a", "z"), ("b", "q")])]
+    df = spark.createDataFrame(rows[::-1], "seq long, k string, v string")
+    got = {r.k: r.total for r in ordered_fold(df, "k", "seq", "v", lambda a, b: a + b, out_type=T.StringType(),
+                                              bucket_width=width).collect()}
+    assert got == {"a": "xyz", "b": "pq"}
+
+
+def test_mergeable_aggregate_with_early_flushes(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    from eventide.plans.payments import PRICE_SUM
+
+    df = spark.createDataFrame([(f"c{i % 7}", 0.005) for i in range(200)], "category string, price double")
+    agg = type(PRICE_SUM)(PRICE_SUM.create, PRICE_SUM.add, PRICE_SUM.merge, PRICE_SUM.finish, max_keys=2)
+    got = {r.category: r.total for r in agg.apply(df, ["category"], "price", "total", T.DecimalType(18, 2)).collect()}
+    counts = {f"c{j}": sum(1 for i in range(200) if i % 7 == j) for j in range(7)}
+    assert got == {c: (Decimal("0.005") * n).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+                   for c, n in counts.items()}
