@@ -164,3 +164,83 @@ def review_deadline_stream(events: DataFrame, timeout_ms: int = 5000, delay: str
     timed = events.withColumn("event_time", F.timestamp_millis(F.coalesce("event_ms", F.lit(0))))
     return (timed.withWatermark("event_time", delay).groupBy("order_id")
             .transformWithStateInPandas(ReviewDeadline(timeout_ms), REVIEW_OUTPUT, "Append", "EventTime"))
+
+
+CHANGELOG_OUTPUT = "word string, is_add boolean, frequency long, path string, line_no long, pos int, step int"
+
+
+class RetractingCounts(StatefulProcessor):
+    """Per word: the running frequency, emitted as a changelog.
+
+    A word's first token adds (w, 1); each later token retracts (w, f) and
+    adds (w, f + 1). ``(path, line_no, pos, step)`` orders the rows; filtering
+    the changelog (``frequency = 2``) withdraws a word when it leaves the value.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.freq = handle.getValueState("freq", "n long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["path", "line_no", "pos"])
+        f = self.freq.get()[0] if self.freq.exists() else 0
+        out = []
+        for path, line_no, pos in zip(pdf["path"], pdf["line_no"], pdf["pos"]):
+            if f:
+                out.append((key[0], False, f, path, int(line_no), int(pos), 0))
+            f += 1
+            out.append((key[0], True, f, path, int(line_no), int(pos), 1))
+        self.freq.update((f,))
+        yield pd.DataFrame(out, columns=["word", "is_add", "frequency", "path", "line_no", "pos", "step"])
+
+    def close(self) -> None:
+        pass
+
+
+def word_changelog_stream(tokens: DataFrame) -> DataFrame:
+    """Streaming changelog of running word frequencies from ``path, line_no, pos, word`` rows."""
+    return tokens.groupBy("word").transformWithStateInPandas(RetractingCounts(), CHANGELOG_OUTPUT, "Append", "None")
+
+
+SENSOR_OUTPUT = "kind string, sensor_id string, seq long, n long, count int, total long"
+
+
+class SensorWindows(StatefulProcessor):
+    """Per sensor: running totals after every line, complete runs of ``size`` lines,
+    and every ``slide``-th line's sum of the last ``size`` counts or fewer.
+
+    State is the line count, the running total and the last ``size - 1`` counts.
+    Emits ``kind`` ``running`` (n = line number), ``tumbling`` (n = window number,
+    seq = its last line) and ``sliding`` (n = line number of the firing).
+    """
+
+    def __init__(self, size: int = 6, slide: int = 3):
+        self.size, self.slide = size, slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", "n long, total long, recent array<int>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+        n, total, recent = self.state.get() if self.state.exists() else (0, 0, [])
+        recent = list(recent or [])
+        out = []
+        for seq, count in zip(pdf["seq"], pdf["count"]):
+            n, total = n + 1, total + int(count)
+            recent = (recent + [int(count)])[-self.size:]
+            out.append(("running", key[0], int(seq), n, int(count), total))
+            if n % self.size == 0:
+                out.append(("tumbling", key[0], int(seq), n // self.size, None, sum(recent)))
+            if n % self.slide == 0:
+                out.append(("sliding", key[0], int(seq), n, None, sum(recent)))
+            recent = recent[-(self.size - 1):] if self.size > 1 else []
+        self.state.update((n, total, recent))
+        yield pd.DataFrame(out, columns=["kind", "sensor_id", "seq", "n", "count", "total"]).astype({"count": "Int32"})
+
+    def close(self) -> None:
+        pass
+
+
+def sensor_windows_stream(readings: DataFrame, size: int = 6, slide: int = 3) -> DataFrame:
+    """Streaming running totals and count windows of valid sensor readings."""
+    return (readings.select("seq", "sensor_id", "count").groupBy("sensor_id")
+            .transformWithStateInPandas(SensorWindows(size, slide), SENSOR_OUTPUT, "Append", "None"))

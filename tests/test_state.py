@@ -127,3 +127,34 @@ def test_click_fraud_state_survives_a_restart(spark, scratch):
         if r.kind == "count":
             latest[(r.uid, r.aid)] = max(latest.get((r.uid, r.aid), 0), r["count"])
     assert latest == {("u1", "A"): 61, ("u2", "A"): 30}
+
+
+def test_word_changelog_stream_equals_batch(spark, scratch):
+    from conftest import data_root
+    from eventide.plans import words
+    from eventide.streaming.state import word_changelog_stream
+
+    lines = spark.read.parquet(f"{data_root()}/sf0.001/text_lines.parquet")
+    toks = words.positioned_tokens(lines).withColumn("seq", F.monotonically_increasing_id())
+    out = _run(word_changelog_stream(_replay(spark, toks, f"{scratch}/in", 3)), scratch)
+    got = sorted((r.is_add, r.word, r.frequency) for r in out.collect())
+    want = sorted((r.is_add, r.word, r.frequency) for r in words.token_changelog(lines).collect())
+    assert got == want
+    two = out.where("frequency = 2").groupBy("word").agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("n"))
+    assert {r.word for r in two.where("n = 1").collect()} == {r.word for r in words.frequency_filter(lines).collect()}
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_sensor_windows_stream_equals_batch(spark, scratch, parts):
+    from conftest import data_root
+    from eventide.streaming.state import sensor_windows_stream
+
+    rd = sensors.readings(spark.read.parquet(f"{data_root()}/odd/sensor_lines.parquet"))
+    out = _run(sensor_windows_stream(_replay(spark, rd, f"{scratch}/in", parts)), scratch)
+    running = sorted((r.seq, r.sensor_id, r["count"], r.total) for r in out.where("kind = 'running'").collect())
+    assert running == sorted(map(tuple, sensors.running_totals(rd).select("seq", "sensor_id", "count",
+                                                                           "running_total").collect()))
+    tumbling = sorted((r.sensor_id, r.n, r.total, r.seq) for r in out.where("kind = 'tumbling'").collect())
+    assert tumbling == sorted(map(tuple, sensors.count_windows_tumbling(rd).collect()))
+    sliding = sorted((r.sensor_id, r.n, r.total, r.seq) for r in out.where("kind = 'sliding'").collect())
+    assert sliding == sorted(map(tuple, sensors.count_windows_sliding(rd).collect()))
