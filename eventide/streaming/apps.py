@@ -170,3 +170,45 @@ def land_topic_stream(records: DataFrame, sink: str, checkpoint: str, redelivery
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def click_fraud_job(records: DataFrame, counts_table: str, bans_table: str, checkpoint: str, threshold: int = 60,
+                    redelivery_window: str = "2 hours", available_now: bool = False) -> StreamingQuery:
+    """Frozen daily click counts per user and ad, and the blacklist, kept in keyed state.
+
+    Every micro-batch upserts the new absolute counts by (day, uid, aid) and the
+    new bans by uid; a banned user's later clicks change nothing.
+    """
+    from eventide.streaming.state import click_fraud_stream
+
+    clicks = (with_click(first_deliveries(records, redelivery_window)).where(F.col("reason").isNull())
+              .withColumn("day", local_day(F.col("click_ms"))))
+    spark = records.sparkSession
+    counts = KeyedTable(spark, counts_table, ["day", "uid", "aid"])
+    bans = KeyedTable(spark, bans_table, ["uid"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        counts.upsert(batch.where(F.col("kind") == "count").select("day", "uid", "aid", "count"), batch_id)
+        bans.upsert(batch.where(F.col("kind") == "ban").select("uid", "day", "aid", "ban_seq"), batch_id)
+        batch.unpersist()
+
+    return _start(click_fraud_stream(clicks, threshold), checkpoint, write, "append", available_now)
+
+
+def review_job(finished: DataFrame, reviews: DataFrame, sink: str, checkpoint: str, timeout_ms: int = 5000,
+               delay: str = "10 seconds", available_now: bool = False) -> StreamingQuery:
+    """Each completed order decided once, reviewed or auto-reviewed at its own deadline,
+    appended to a Parquet folder whose commit log keeps every order exactly once."""
+    from eventide.streaming.state import review_deadline_stream
+
+    events = (finished.select(F.lit("order").alias("kind"), "order_id", "user_id",
+                              F.col("completed_ms").alias("event_ms"), "seq")
+              .unionByName(reviews.select(F.lit("review").alias("kind"), "order_id",
+                                          F.lit(None).cast("string").alias("user_id"),
+                                          F.col("review_ms").alias("event_ms"), F.col("review_id").alias("seq"))))
+    decided = review_deadline_stream(events, timeout_ms, delay)
+    w = (decided.writeStream.format("parquet").outputMode("append").option("path", sink)
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()

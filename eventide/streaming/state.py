@@ -123,7 +123,7 @@ class ReviewDeadline(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         if self.done.exists():
-            return
+            return iter([])
         pdf = pd.concat(list(rows), ignore_index=True)
         orders = pdf[pdf["kind"] == "order"].sort_values("seq")
         for ms in pdf.loc[(pdf["kind"] == "review") & pdf["event_ms"].notna(), "event_ms"]:

@@ -103,3 +103,43 @@ def test_region_counts_survive_a_restart(spark, scratch):
     got = KeyedTable(spark, f"{scratch}/table", ["day", "province", "city", "aid"]).read()
     want = ads.clicks_by_region(ads.valid_clicks(feed))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_click_fraud_job_equals_batch(spark, scratch):
+    from eventide.streaming.apps import click_fraud_job
+
+    feed = _split(spark, "ad_click_feed", f"{scratch}/feed", 3)
+    click_fraud_job(topic_replay(spark, f"{scratch}/feed"), f"{scratch}/counts", f"{scratch}/bans", f"{scratch}/ck",
+                    threshold=3, available_now=True).awaitTermination()
+    clicks = ads.valid_clicks(feed)
+    got = KeyedTable(spark, f"{scratch}/counts", ["day", "uid", "aid"]).read()
+    want = ads.frozen_click_counts(clicks, threshold=3)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    bans = KeyedTable(spark, f"{scratch}/bans", ["uid"]).read()
+    assert sorted(map(tuple, bans.collect())) == sorted(map(tuple, ads.blacklist(clicks, threshold=3).collect()))
+
+
+def test_review_job_decides_each_order_once(spark, scratch):
+    from eventide.plans import reviews as review_jobs
+    from eventide.streaming.apps import review_job
+
+    finished = spark.read.parquet(f"{data_root()}/sf0.001/finished_orders.parquet")
+    revs = spark.read.parquet(f"{data_root()}/sf0.001/order_reviews.parquet")
+    # A far-future completion moves the watermark past every deadline at the end of the replay.
+    marker = spark.createDataFrame([(10**9, "~", "~end", 4 * 10**12)], finished.schema)
+    events_f, events_r = f"{scratch}/f", f"{scratch}/r"
+    for path, df, col in ((events_f, finished.unionByName(marker), "completed_ms"), (events_r, revs, "review_ms")):
+        ranked = df.withColumn("_part", F.ntile(3).over(Window.orderBy(F.coalesce(F.col(col), F.lit(0)))))
+        os.makedirs(path)
+        for i in range(1, 4):
+            ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{path}/tmp{i}")
+            src = [f for f in os.listdir(f"{path}/tmp{i}") if f.endswith(".parquet")][0]
+            os.rename(f"{path}/tmp{i}/{src}", f"{path}/{i:04d}.parquet")
+    fin = spark.readStream.schema(finished.schema).option("maxFilesPerTrigger", 1).parquet(events_f)
+    rev = spark.readStream.schema(revs.schema).option("maxFilesPerTrigger", 1).parquet(events_r)
+    for _ in range(2):
+        review_job(fin, rev, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").where("order_id <> '~end'")
+    want = review_jobs.auto_review(finished, revs)
+    assert got.count() == got.select("order_id").distinct().count()
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
