@@ -9,11 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Wire names of the ad-click record, in ascending order.
 CLICK_KEYS = ("advertiseId", "clickTime", "clickUserCity", "clickUserId", "clickUserProvince")
 CLICK_STRING_KEYS = ("advertiseId", "clickUserId", "clickUserProvince", "clickUserCity")
 
+# Declared records decoded from the topics; names and types are fixed before any data is read.
+CLICK_SCHEMA = T.StructType([
+    T.StructField("aid", T.StringType()), T.StructField("click_ms", T.LongType()),
+    T.StructField("uid", T.StringType()), T.StructField("province", T.StringType()),
+    T.StructField("city", T.StringType()), T.StructField("reason", T.StringType()),
+])
+PAGE_EVENT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("page_id", T.LongType()),
+    T.StructField("status", T.StringType()), T.StructField("is_object", T.BooleanType()),
+])
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 DIGITS = r"^-?[0-9]+$"
 
@@ -86,7 +98,8 @@ def with_click(df: DataFrame, value: str = "value") -> DataFrame:
     names = {"advertiseId": "aid", "clickUserId": "uid", "clickUserProvince": "province", "clickUserCity": "city"}
     d = d.withColumns({out: F.when(F.col(f"{keys[k]}_t") == "STRING", F.variant_get(F.col(keys[k]), "$", "string"))
                        for k, out in names.items()} | {"reason": reason})
-    return d.drop("_j_obj", "_j_missing", *keys.values(), *[f"{c}_t" for c in keys.values()])
+    d = d.drop("_j_obj", "_j_missing", *keys.values(), *[f"{c}_t" for c in keys.values()])
+    return d.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in CLICK_SCHEMA.fields})
 
 
 def with_page_event(df: DataFrame, value: str = "value") -> DataFrame:
@@ -95,12 +108,14 @@ def with_page_event(df: DataFrame, value: str = "value") -> DataFrame:
     ``is_object`` (false when the value is not a JSON object)."""
     d = df.withColumn("_j_obj", parse_object(F.col(value)))
     d = d.withColumns({f"_j_{k}": field(F.col("_j_obj"), k) for k in ("user_id", "page_id", "status")})
-    return d.withColumns({
+    decoded = {
         "user_id": as_integer(F.col("_j_user_id")),
         "page_id": as_integer(F.col("_j_page_id")),
         "status": as_string(F.col("_j_status")),
         "is_object": F.col("_j_obj").isNotNull(),
-    }).drop("_j_obj", "_j_user_id", "_j_page_id", "_j_status")
+    }
+    return d.withColumns({f.name: decoded[f.name].cast(f.dataType) for f in PAGE_EVENT_SCHEMA.fields}).drop(
+        "_j_obj", "_j_user_id", "_j_page_id", "_j_status")
 
 
 def encode_click(aid: Column, click_ms: Column, city: Column, uid: Column, province: Column) -> Column:
