@@ -72,34 +72,37 @@ def with_click(df: DataFrame, value: str = "value") -> DataFrame:
     which is null for a valid click or the first that applies of
     ``null_value``, ``malformed``, ``missing_field`` and ``bad_type``. Strings
     are returned exactly as sent. The value is parsed once and each field is
-    read once: every stage is its own projection.
+    read once: parse, fields, field types and texts, and the record are four
+    projections, so no expression is evaluated twice.
     """
+    base = list(df.columns)
     keys = {k: f"_j_{k}" for k in CLICK_KEYS}
-    d = df.withColumn("_j_obj", parse_object(F.col(value)))
-    d = d.withColumns({c: field(F.col("_j_obj"), k) for k, c in keys.items()})
-    d = d.withColumns({f"{c}_t": json_type(F.col(c)) for c in keys.values()})
+    d = df.select(*base, parse_object(F.col(value)).alias("_j_obj"))
+    d = d.select(*base, "_j_obj", *[field(F.col("_j_obj"), k).alias(c) for k, c in keys.items()])
+    d = d.select(*base, "_j_obj",
+                 *[json_type(F.col(c)).alias(f"{c}_t") for c in keys.values()],
+                 *[F.variant_get(F.col(c), "$", "string").alias(f"{c}_s") for c in keys.values()],
+                 *[F.col(c).isNull().alias(f"{c}_absent") for c in keys.values()])
+    kind = {k: F.col(f"{c}_t") for k, c in keys.items()}
+    text = {k: F.col(f"{c}_s") for k, c in keys.items()}
     missing = F.lit(False)
-    for c in keys.values():
-        item, kind = F.col(c), F.col(f"{c}_t")
-        missing = missing | item.isNull() | (kind == "VOID") | (
-            (kind == "STRING") & (F.variant_get(item, "$", "string") == ""))
-    ct, ct_t = F.col(keys["clickTime"]), F.col(f"{keys['clickTime']}_t")
-    ct_text = F.variant_get(ct, "$", "string")
-    click_ms = (F.when(ct_t.isin(*INTEGER_TYPES), F.variant_get(ct, "$", "bigint"))
-                 .when((ct_t == "STRING") & ct_text.rlike(DIGITS), ct_text.try_cast("bigint")))
-    d = d.withColumns({"click_ms": click_ms, "_j_missing": missing})
-    bad = F.col("click_ms").isNull()
+    for k, c in keys.items():
+        missing = missing | F.col(f"{c}_absent") | (kind[k] == "VOID") | ((kind[k] == "STRING") & (text[k] == ""))
+    ct_kind, ct_text = kind["clickTime"], text["clickTime"]
+    click_ms = (F.when(ct_kind.isin(*INTEGER_TYPES), ct_text.try_cast("bigint"))
+                 .when((ct_kind == "STRING") & ct_text.rlike(DIGITS), ct_text.try_cast("bigint")))
+    bad = click_ms.isNull()
     for k in CLICK_STRING_KEYS:
-        bad = bad | (F.col(f"{keys[k]}_t") != "STRING")
+        bad = bad | (kind[k] != "STRING")
     reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
                .when(F.col("_j_obj").isNull(), F.lit("malformed"))
-               .when(F.col("_j_missing"), F.lit("missing_field"))
+               .when(missing, F.lit("missing_field"))
                .when(bad, F.lit("bad_type")))
     names = {"advertiseId": "aid", "clickUserId": "uid", "clickUserProvince": "province", "clickUserCity": "city"}
-    d = d.withColumns({out: F.when(F.col(f"{keys[k]}_t") == "STRING", F.variant_get(F.col(keys[k]), "$", "string"))
-                       for k, out in names.items()} | {"reason": reason})
-    d = d.drop("_j_obj", "_j_missing", *keys.values(), *[f"{c}_t" for c in keys.values()])
-    return d.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in CLICK_SCHEMA.fields})
+    decoded = {out: F.when(kind[k] == "STRING", text[k]) for k, out in names.items()}
+    decoded |= {"click_ms": click_ms, "reason": reason}
+    kept = [c for c in base if c not in decoded]
+    return d.select(*kept, *[decoded[f.name].cast(f.dataType).alias(f.name) for f in CLICK_SCHEMA.fields])
 
 
 def with_page_event(df: DataFrame, value: str = "value") -> DataFrame:
