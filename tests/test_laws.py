@@ -96,3 +96,30 @@ def test_task_map_lookup_equals_broadcast_lookup(spark, limit):
     got = students.name_with_task_map(scores, f"{folder}/student_roster.parquet", limit)
     want = students.broadcast_lookup(spark, folder)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_prefix_scan_matches_single_window_on_random_input(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from eventide.operators.scan import prefix_scan
+
+    rng = random.Random(7)
+    for trial in range(4):
+        n = rng.randint(1, 300)
+        seqs = rng.sample(range(10 * n), n)
+        rows = [(s, rng.choice([None, "a", "b", "c"]), rng.choice([None, *range(-5, 6)])) for s in seqs]
+        df = spark.createDataFrame(rows, "seq long, k string, v int")
+        width = rng.choice([1, 7, 64, 10 ** 6])
+        inclusive = bool(trial % 2)
+        frame = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding,
+                                                                    0 if inclusive else -1)
+        want = {r.seq: (r.s, r.mx, r.mn, r.c or 0, r.l) for r in df.select(
+            "seq", F.sum("v").over(frame).alias("s"), F.max("v").over(frame).alias("mx"),
+            F.min("v").over(frame).alias("mn"), F.count("v").over(frame).alias("c"),
+            F.last("v", ignorenulls=True).over(frame).alias("l")).collect()}
+        got = prefix_scan(df, "seq", {"s": ("sum", "v"), "mx": ("max", "v"), "mn": ("min", "v"),
+                                      "c": ("count", "v"), "l": ("last", "v")},
+                          keys=["k"], inclusive=inclusive, bucket_width=width)
+        assert {r.seq: (r.s, r.mx, r.mn, r.c, r.l) for r in got.collect()} == want, (trial, width)
