@@ -32,8 +32,7 @@ DIGITS = r"^-?[0-9]+$"
 
 def parse_object(value: Column) -> Column:
     """VARIANT of ``value`` when it is a JSON object, else null."""
-    parsed = F.try_parse_json(value)
-    return F.when(value.rlike(r"^\s*\{") & parsed.isNotNull(), parsed)
+    return F.when(value.rlike(r"^\s*\{"), F.try_parse_json(value))
 
 
 def field(obj: Column, key: str) -> Column:

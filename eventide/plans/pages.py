@@ -10,18 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.json import with_page_event
+from eventide.operators.layout import spread_small_input
 from eventide.sources.tables import read_table
 from eventide.sources.topics import distinct_offsets
 
 FEED = "page_status_feed"
 
 
+def _decoded_offsets(feed: DataFrame) -> DataFrame:
+    """Decoded page events, one per offset. Decoding comes first and the per-offset
+    de-duplication after it, so filters on decoded fields stay above the
+    de-duplication and cannot be pushed into the decoding projections."""
+    raw = spread_small_input(feed.select("kafka_partition", "kafka_offset", "value"))
+    return distinct_offsets(with_page_event(raw),
+                            ["kafka_partition", "kafka_offset", "value", "user_id", "page_id", "status", "is_object"])
+
+
 def page_event_table(feed: DataFrame) -> DataFrame:
     """One typed row per offset: ids as integers (bare or quoted digits), status as given,
     ``valid`` false when the value is not a JSON object."""
-    records = distinct_offsets(feed, ["kafka_partition", "kafka_offset", "value"])
-    return with_page_event(records).select("kafka_partition", "kafka_offset", "user_id", "page_id", "status",
-                                           F.col("is_object").alias("valid"))
+    return _decoded_offsets(feed).select("kafka_partition", "kafka_offset", "user_id", "page_id", "status",
+                                         F.col("is_object").alias("valid"))
 
 
 def successful_events(table: DataFrame) -> DataFrame:
@@ -34,8 +43,7 @@ def successful_events(table: DataFrame) -> DataFrame:
 def invalid_events(feed: DataFrame) -> DataFrame:
     """Records that are not JSON objects (``malformed``) or lack an integer user or page
     id (``bad_id``), once per offset, with the value as received."""
-    records = distinct_offsets(feed, ["kafka_partition", "kafka_offset", "value"])
-    events = with_page_event(records)
+    events = _decoded_offsets(feed)
     reason = (F.when(~F.col("is_object"), F.lit("malformed"))
                .when(F.col("user_id").isNull() | F.col("page_id").isNull(), F.lit("bad_id")))
     return (events.withColumn("reason", reason).where(F.col("reason").isNotNull())

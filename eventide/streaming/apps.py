@@ -45,7 +45,12 @@ def _start(df: DataFrame, checkpoint: str, batch_fn, mode: str, available_now: b
 
 def first_deliveries(records: DataFrame, redelivery_window: str = "2 hours") -> DataFrame:
     """Drop redelivered copies of an offset that arrive within ``redelivery_window``
-    of the first; state for an offset is kept only that long."""
+    of the first; state for an offset is kept only that long.
+
+    Apply it after decoding and filter after it: a filter on decoded fields
+    placed directly on the decoding projections would be pushed into them and
+    inline the JSON parse once per reference.
+    """
     return (records.withWatermark("kafka_ts", redelivery_window)
             .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
 
@@ -58,7 +63,7 @@ def region_counts_stream(records: DataFrame, table: str, quarantine: str, checkp
     Returns the counting query and the quarantine query (each with its own
     checkpoint below ``checkpoint``).
     """
-    decoded = with_click(first_deliveries(records, redelivery_window))
+    decoded = first_deliveries(with_click(records), redelivery_window)
     valid = decoded.where(F.col("reason").isNull()).withColumn("day", local_day(F.col("click_ms")))
     counts = (valid.groupBy("day", "province", "city", "aid")
               .agg(F.count(F.lit(1)).cast("int").alias("count")))
@@ -79,7 +84,7 @@ def page_filter_stream(records: DataFrame, output: str, quarantine: str, checkpo
                        available_now: bool = False) -> StreamingQuery:
     """Copy successful page events as compact JSON messages, spread round-robin over
     ``partitions`` files per batch; invalid records go to the quarantine folder."""
-    events = with_page_event(first_deliveries(records, redelivery_window))
+    events = first_deliveries(with_page_event(records), redelivery_window)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -103,13 +108,13 @@ def trend_stream(records: DataFrame, snapshots: str, checkpoint: str, delay: str
     Spark. The snapshot is a JSON array of ``{xtime, yclick}`` sorted by
     ``xtime``, written under the window's end time.
     """
-    clicks = with_click(records).where(F.col("reason").isNull())
-    timed = clicks.withColumns({"click_time": F.timestamp_millis("click_ms"),
-                                "bucket_ms": bucket_end(F.col("click_ms"))})
+    timed = with_click(records).withColumns({"click_time": F.timestamp_millis("click_ms"),
+                                             "bucket_ms": bucket_end(F.col("click_ms"))})
     # One watermark, on click time, serves both the redelivery filter and the windows:
     # a copy arriving after its click time fell behind the watermark is late anyway.
     counts = (timed.withWatermark("click_time", delay)
               .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+              .where(F.col("reason").isNull())
               .groupBy(F.window("click_time", "60 seconds", "10 seconds").alias("w"), "bucket_ms")
               .agg(F.count(F.lit(1)).alias("clicks")))
 
@@ -181,7 +186,7 @@ def click_fraud_job(records: DataFrame, counts_table: str, bans_table: str, chec
     """
     from eventide.streaming.state import click_fraud_stream
 
-    clicks = (with_click(first_deliveries(records, redelivery_window)).where(F.col("reason").isNull())
+    clicks = (first_deliveries(with_click(records), redelivery_window).where(F.col("reason").isNull())
               .withColumn("day", local_day(F.col("click_ms"))))
     spark = records.sparkSession
     counts = KeyedTable(spark, counts_table, ["day", "uid", "aid"])
