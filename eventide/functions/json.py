@@ -72,7 +72,8 @@ def with_click(df: DataFrame, value: str = "value") -> DataFrame:
     ``null_value``, ``malformed``, ``missing_field`` and ``bad_type``. Strings
     are returned exactly as sent. The value is parsed once and each field is
     read once: parse, fields, field types and texts, and the record are four
-    projections, so no expression is evaluated twice.
+    projections, and the record leaves through a one-row generator, so no
+    expression is evaluated twice whatever filters follow.
     """
     base = list(df.columns)
     keys = {k: f"_j_{k}" for k in CLICK_KEYS}
@@ -101,7 +102,10 @@ def with_click(df: DataFrame, value: str = "value") -> DataFrame:
     decoded = {out: F.when(kind[k] == "STRING", text[k]) for k, out in names.items()}
     decoded |= {"click_ms": click_ms, "reason": reason}
     kept = [c for c in base if c not in decoded]
-    return d.select(*kept, *[decoded[f.name].cast(f.dataType).alias(f.name) for f in CLICK_SCHEMA.fields])
+    record = F.struct(*[decoded[f.name].cast(f.dataType).alias(f.name) for f in CLICK_SCHEMA.fields])
+    # A one-row generator: filters on the decoded fields stay above it and are
+    # never pushed into the projections, which would inline the parse per reference.
+    return d.select(*kept, F.inline(F.array(record)))
 
 
 def with_page_event(df: DataFrame, value: str = "value") -> DataFrame:
@@ -116,8 +120,9 @@ def with_page_event(df: DataFrame, value: str = "value") -> DataFrame:
         "status": as_string(F.col("_j_status")),
         "is_object": F.col("_j_obj").isNotNull(),
     }
-    return d.withColumns({f.name: decoded[f.name].cast(f.dataType) for f in PAGE_EVENT_SCHEMA.fields}).drop(
-        "_j_obj", "_j_user_id", "_j_page_id", "_j_status")
+    record = F.struct(*[decoded[f.name].cast(f.dataType).alias(f.name) for f in PAGE_EVENT_SCHEMA.fields])
+    kept = [c for c in df.columns if c not in decoded]
+    return d.select(*kept, F.inline(F.array(record)))
 
 
 def encode_click(aid: Column, click_ms: Column, city: Column, uid: Column, province: Column) -> Column:

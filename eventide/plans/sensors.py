@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.delimited import parse_reading
+from eventide.functions.delimited import with_reading
 from eventide.functions.numeric import java_remainder, truncating_div
 from eventide.functions.timefmt import epoch_us
 from eventide.operators.layout import partition_by_id
@@ -28,10 +28,12 @@ ARRIVAL_BUCKET_US = 3_600_000_000
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``sensor_id``, ``count`` and ``reason`` (null when valid)."""
-    r = parse_reading(F.col("line")).alias("r")
-    return lines.select("seq", "arrived_at", "line", r).select(
-        "seq", "arrived_at", "line", "r.sensor_id", "r.count", "r.reason")
+    """Every line with ``sensor_id``, ``count`` and ``reason`` (null when valid).
+
+    The parsed record is emitted through a one-row generator, so a later
+    filter on its fields stays above the parse instead of being pushed into it
+    (which would repeat the parse once per reference)."""
+    return with_reading(lines.select("seq", "arrived_at", "line"))
 
 
 def readings(lines: DataFrame, strict: bool = False) -> DataFrame:
