@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.text import tokens, word_message
-from eventide.operators.relational import drop_token
+from eventide.operators.relational import drop_token, ship_if_small
 from eventide.operators.scan import prefix_scan
 from eventide.sources.tables import read_table
 from eventide.sources.versioned import new_version
@@ -82,13 +82,16 @@ def token_changelog(lines: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     """Changelog of running word frequencies in (path, line_no, position) order.
 
     A word's first token adds (w, 1); each later token retracts (w, f) and adds
-    (w, f + 1). Lines are put in global order by a range-partitioned sort (ids
-    rise with the sort), the per-word frequency and the global position of each
-    emitted row are bucketed prefix scans, so neither a hot word nor the
-    global numbering runs in a single task.
+    (w, f + 1). A line's place in the global order is ``rank(path) * 2^32 +
+    line_no``, where paths are ranked over the small table of distinct paths,
+    so the lines themselves are never sorted globally. The per-word frequency
+    and the global position of each emitted row are bucketed prefix scans, so
+    neither a hot word nor the global numbering runs in a single task.
     """
-    ordered = (lines.select("path", "line_no", "value").orderBy("path", "line_no")
-               .withColumn("line_id", F.monotonically_increasing_id()))
+    paths = lines.select("path").distinct()
+    ranks = paths.withColumn("_path_rank", F.row_number().over(Window.orderBy("path")) - 1)
+    ordered = (lines.select("path", "line_no", "value").join(ship_if_small(ranks), "path")
+               .withColumn("line_id", F.col("_path_rank") * F.lit(1 << 32) + F.col("line_no")))
     toks = ordered.select("line_id", F.posexplode(tokens(F.col("value"))).alias("pos", "word"))
     freq = prefix_scan(toks, "line_id", {"f": ("count", F.lit(1))}, keys=["word"], tiebreak=["pos"],
                        bucket_width=bucket_width)
