@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import mixing, sharding
+from eventide.llm import language, mixing, sharding, toxicity
 from eventide.llm.common import byte_length
 from eventide.sources.tables import read_table
 
+# A document is taken as toxic from this score on.
+TOXIC_FROM = 0.7
+
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document, next to its source's size and target."""
@@ -25,3 +28,25 @@ def mixture_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.interleave_shards(rows).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out from training."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    model = toxicity.train(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a quarter of the labelled documents is held out from training.
+
+    ``lang_pred`` is the best language even where its lead is narrow; ``narrow`` marks those rows.
+    """
+    docs = read_table(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    known = language.language_dictionaries(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(known, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.best").alias("lang_pred"), "found.score",
+                        (F.col("found.lang") != F.col("found.best")).alias("narrow"), "found.margin")
