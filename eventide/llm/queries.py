@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import language, mixing, sharding, toxicity
+from eventide.llm import language, mixing, sharding, simhash, toxicity
 from eventide.llm.common import byte_length
 from eventide.sources.tables import read_table
 
@@ -50,3 +50,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify(known, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.best").alias("lang_pred"), "found.score",
                         (F.col("found.lang") != F.col("found.best")).alias("narrow"), "found.margin")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near duplicates that it is in."""
+    return simhash.near_duplicates(read_table(spark, root, "documents"))
