@@ -31,3 +31,9 @@ def byte_length(text: Column) -> Column:
     """UTF-8 bytes of a text; null counts 0."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
+
+
+def without(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``rows`` whose id is not in ``ids``; a short list is shipped to every task."""
+    _, listed, n = settled(ids.select(F.col(id_col)).distinct())
+    return rows.join(listed, id_col, "left_anti").select(*rows.columns) if n else rows

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import language, mixing, sharding, simhash, toxicity
+from eventide.llm import decontamination, language, mixing, sharding, simhash, toxicity
 from eventide.llm.common import byte_length
 from eventide.sources.tables import read_table
 
@@ -55,3 +55,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates that it is in."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every place in a document where a benchmark item stands, also with other numbers, names or units."""
+    return decontamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
