@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.common import settled
+
 UNKNOWN = "und"
 PASSAGES = 512
 PASSAGE_CHARS = 800
@@ -39,11 +41,14 @@ def language_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col:
     hashed place. Rows without text or language are left out.
     """
     text, mix = F.col(text_col), F.xxhash64(F.lit(seed), F.col(text_col))
-    usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(text) > 0))
+    known = labelled.where(F.col(lang_col).isNotNull()).withColumn("lang", F.col(lang_col).cast("string"))
+    _, rates, _ = settled(known.groupBy("lang").agg((F.lit(4.0 * passages) / F.count(F.lit(1))).alias("rate")))
     spare = F.greatest(F.length(text) - passage_chars, F.lit(0))
-    chosen = (usable.select(F.col(lang_col).cast("string").alias("lang"), mix.alias("mix"),
-                            F.substring(text, F.pmod(mix, spare + 1).cast("int") + 1, F.lit(passage_chars))
-                            .alias("passage"))
+    # About four times the rows needed pass the hash, however many a language has; the lowest are taken.
+    chosen = (known.where(F.length(text) > 0).select("lang", mix.alias("mix"), text.alias("text"), spare.alias("spare"))
+              .join(rates, "lang").where(F.shiftrightunsigned("mix", 11) < F.col("rate") * float(1 << 53))
+              .select("lang", "mix", F.substring("text", F.pmod("mix", F.col("spare") + 1).cast("int") + 1,
+                                                 F.lit(passage_chars)).alias("passage")).distinct()
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("mix", "passage")))
               .where(F.col("place") <= passages))
     found: dict[str, list[str]] = {}

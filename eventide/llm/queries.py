@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, language, mixing, sharding, simhash, toxicity
+from eventide.llm import decontamination, embeddings, language, mixing, sharding, simhash, toxicity
 from eventide.llm.common import byte_length
 from eventide.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every place in a document where a benchmark item stands, also with other numbers, names or units."""
     return decontamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near duplicates of every embedding with the same label, and the group it is in."""
+    return embeddings.near_duplicate_vectors(read_table(spark, root, "embeddings"))
