@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, embeddings, language, mixing, sharding, simhash, toxicity
+from eventide.llm import decontamination, embeddings, language, mixing, quality, sharding, simhash, toxicity
 from eventide.llm.common import byte_length
 from eventide.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Number of near duplicates of every embedding with the same label, and the group it is in."""
     return embeddings.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether it is kept."""
+    return quality.judge(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
