@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.session import materialize
+from eventide.session import materialize, run_folder
 
 # A side with at most this many rows is shipped to every task (its rows are narrow).
 BROADCAST_ROWS = 200_000
@@ -22,6 +22,13 @@ def settled(df: DataFrame, cut: int = BROADCAST_ROWS) -> tuple[DataFrame, DataFr
     return stored, F.broadcast(stored) if n <= cut else stored, n
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the shared checkpoint folder, which is smaller than a checkpoint."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; null counts 0."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, embeddings, language, mixing, quality, repeats, sharding, simhash, toxicity
+from eventide.llm import decontamination, embeddings, language, mixing, passages, quality, repeats, sharding, simhash, toxicity
 from eventide.llm.common import byte_length
 from eventide.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that also stand elsewhere."""
     kept = repeats.without_repeats(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share near-duplicate passages of 50 words or more, and where these stand."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))
