@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import settled
+from eventide.llm.common import settled, stored
 from eventide.session import materialize
 
 LENGTH = 400
@@ -191,13 +191,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         raise ValueError(f"length must be at least {2 * GRAM}")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    strips = materialize(texts.mapInPandas(
+    strips = stored(texts.mapInPandas(
         lambda batches: find_strips(batches, length),
-        f"id {kind}, anchor long, first long, last long, gram long, strip long"))
+        f"id {kind}, anchor long, first long, last long, gram long, strip long"), "strips")
 
     shared = strips.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # Stored between the joins, so that each can split a gram or a strip that is very common.
+    strips = stored(strips.join(shared, "gram", "left_semi"), "shared-strips")
     copies = strips.groupBy("gram", "strip").agg(F.count(F.lit(1)).alias("copies"))
-    told = materialize(strips.join(shared, "gram", "left_semi").join(copies, ["gram", "strip"]))
+    told = stored(strips.join(copies, ["gram", "strip"]), "counted-strips")
     whole = told.where("copies > 1").select("id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     # Of equal strips one is compared with the others, so that each of these meets them.
     first_of = told.where("copies > 1").groupBy("gram", "strip").agg(F.min(F.struct("id", "anchor", "first", "last"))
