@@ -29,6 +29,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class IdList:
+    """A set of whole-number ids as 64-bit words, one bit for each id.
+
+    Ids that lie close together take a fraction of a byte each, so the list of a
+    large table can still be shipped to every task. From ``cut`` words on it is
+    joined by shuffle instead.
+    """
+
+    def __init__(self, ids: DataFrame, id_col: str = "id", cut: int = 1_000_000):
+        words = ids.where(F.col(id_col).isNotNull()).groupBy(F.expr(f"shiftright(`{id_col}`, 6)").alias("_word")).agg(
+            F.expr(f"bit_or(shiftleft(1L, cast(`{id_col}` & 63 AS int)))").alias("_bits"))
+        _, self.words, _ = settled(words, cut)
+
+    def keep(self, rows: DataFrame, id_col: str = "id") -> DataFrame:
+        """The rows whose id is listed."""
+        return (rows.withColumn("_word", F.expr(f"shiftright(`{id_col}`, 6)")).join(self.words, "_word")
+                .where(F.expr(f"shiftrightunsigned(_bits, cast(`{id_col}` & 63 AS int)) & 1 = 1")).select(*rows.columns))
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; null counts 0."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import settled
+from eventide.llm.common import IdList, settled
 from eventide.session import materialize
 
 ORDER = 5
@@ -88,7 +88,8 @@ def kneser_ney(ngram: np.ndarray, n: np.ndarray) -> np.ndarray:
     for order in range(ORDER - 1, 0, -1):
         found, contexts = np.unique(counts[order + 1][0] % CLASSES ** order, return_counts=True)
         counts[order] = (found, contexts.astype("float64"))
-    chance = np.full(CLASSES, 1 / CLASSES)
+    chance = np.full(CLASSES, 1 / CLASSES, dtype="float32")
+    table = np.empty(CLASSES ** ORDER, dtype=np.uint8)
     for order in range(1, ORDER + 1):
         found, seen = counts[order]
         times = [float((seen == k).sum()) for k in (1, 2, 3, 4)]
@@ -98,11 +99,23 @@ def kneser_ney(ngram: np.ndarray, n: np.ndarray) -> np.ndarray:
         context, contexts = found // CLASSES, CLASSES ** (order - 1)
         total = np.bincount(context, seen, contexts)
         left = np.where(total > 0, np.bincount(context, taken, contexts) / np.maximum(total, 1), 1.0)
-        if order > 1:  # the lower order's chances, for every first character
-            chance = np.tile(chance.astype("float32"), CLASSES)
-        chance = (chance.reshape(contexts, CLASSES) * left[:, None].astype("float32")).ravel()
-        chance[found] += ((seen - taken) / total[context]).astype("float32")
-    return np.clip(np.rint(-np.log2(np.maximum(chance, 1e-30)) * STEPS_PER_BIT), 0, 255).astype(np.uint8)
+        own = (seen - taken) / total[context]
+        # The lower order's chances hold after every first character: one part of the order for each.
+        parts, size = (CLASSES, CLASSES ** (order - 1)) if order > 1 else (1, CLASSES)
+        edges = np.searchsorted(found, np.arange(parts + 1) * size)
+        higher = []
+        for i in range(parts):
+            part = (chance.reshape(-1, CLASSES) * left.reshape(parts, -1)[i][:, None].astype("float32")).ravel()
+            inside = slice(edges[i], edges[i + 1])
+            part[found[inside] - i * size] += own[inside].astype("float32")
+            if order == ORDER:
+                bits = -np.log2(np.maximum(part, 1e-30)) * STEPS_PER_BIT
+                table[i * size:(i + 1) * size] = np.clip(np.rint(bits), 0, 255)
+            else:
+                higher.append(part)
+        if higher:
+            chance = np.concatenate(higher)
+    return table
 
 
 def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -134,16 +147,16 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, slack:
     ``slack``, and one standard error more for what a short text owes to chance; a
     language without trusted texts (and rows without language) use that of all
     trusted texts. Null and empty texts have no perplexity and are
-    not kept. Ids are unique and not null. An empty table gives an empty table;
-    without trusted texts everything that has text is kept.
+    not kept. Ids are whole numbers, unique and not null. An empty table gives an
+    empty table; without trusted texts everything that has text is kept.
     """
-    good = labels.where(F.col(label_col) == 1).select(F.col(id_col).alias("id")).distinct()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
+    good = IdList(labels.where(F.col(label_col) == 1).select(F.col(id_col).cast("long").alias("id")))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"),
                        F.col(text_col).alias("text"))
-    model = train(rows.select("id", "text").join(good, "id", "left_semi"))
+    model = train(good.keep(rows.select("id", "text")))
     scored = materialize(rows.select("id", "lang", F.length("text").alias("chars"),
                                      F.pow(F.lit(2.0), bits_per_character(model, F.col("text"))).alias("perplexity")))
-    trusted = scored.where("perplexity is not null").join(good, "id", "left_semi")
+    trusted = good.keep(scored.where("perplexity is not null"))
     cut = (F.percentile_approx("perplexity", quantile, 10_000) * slack)
     overall = trusted.agg(cut).first()[0]
     _, by_lang, _ = settled(trusted.where("lang is not null").groupBy("lang").agg(cut.alias("own")))
