@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIGITS = r"^-?[0-9]+$"
+DIGITS = r"^-?[0-9]+\z"  # ``$`` would also match before a final line break
 
 
 def with_reading(df: DataFrame, line: str = "line") -> DataFrame:

@@ -27,12 +27,20 @@ PAGE_EVENT_SCHEMA = T.StructType([
 ])
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-DIGITS = r"^-?[0-9]+$"
+DIGITS = r"^-?[0-9]+\z"  # ``$`` would also match before a final line break
 
 
 def parse_object(value: Column) -> Column:
-    """VARIANT of ``value`` when it is a JSON object, else null."""
-    return F.when(value.rlike(r"^\s*\{"), F.try_parse_json(value))
+    """VARIANT of ``value`` when it is a JSON object and nothing else, else null.
+
+    The parser stops after the first value. If the only closing brace ends the
+    text, nothing can follow the object. Otherwise the text must also parse as
+    the one element of an array and as the one member of an object, which text
+    after the object's end cannot do both.
+    """
+    wrapped = (F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+               & F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull())
+    return F.when(value.rlike(r"^\s*\{[^}]*\}\s*\z") | (value.rlike(r"^\s*\{") & wrapped), F.try_parse_json(value))
 
 
 def field(obj: Column, key: str) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 UTC_PLUS_8_MS = 8 * 3_600_000
+# Epoch milliseconds of the years 1970 to 9999; jobs over days and windows leave other times out of both.
+FIRST_MS, LAST_MS = 0, 253_402_300_799_999
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -23,9 +25,15 @@ def epoch_us(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def is_datable(ms: Column) -> Column:
+    """Whether an epoch-ms instant lies in the years 1970 to 9999."""
+    return ms.between(FIRST_MS, LAST_MS)
+
+
 def local_date(ms: Column, offset_ms: int = UTC_PLUS_8_MS) -> Column:
-    """DATE of an epoch-ms instant at a fixed UTC offset."""
-    return F.date_from_unix_date(F.floor((ms + F.lit(offset_ms)) / F.lit(MS_PER_DAY)).cast("int"))
+    """DATE of an epoch-ms instant at a fixed UTC offset; null outside the years 1970 to 9999."""
+    day = F.floor((F.when(is_datable(ms), ms) + F.lit(offset_ms)) / F.lit(MS_PER_DAY))
+    return F.date_from_unix_date(day.cast("int"))
 
 
 def local_day(ms: Column, offset_ms: int = UTC_PLUS_8_MS) -> Column:

@@ -5,7 +5,8 @@ and a window with no key (a global watermark) sends the whole table to one
 task. ``prefix_scan`` splits the order range into fixed-width buckets instead:
 
 1. aggregate within each (key, bucket) with a window function;
-2. total each (key, bucket) on the already-partitioned rows;
+2. total each (key, bucket) with an ordinary aggregate, which sends one row per
+   task, key and bucket;
 3. carry the totals of earlier buckets forward over that small table;
 4. join the carry back on (key, bucket) and combine.
 
@@ -73,24 +74,24 @@ def prefix_scan(df: DataFrame, order: str, aggs: Mapping[str, tuple[str, str | C
 
     values = {name: (how, F.col(v) if isinstance(v, str) else v) for name, (how, v) in aggs.items()}
     running, local, total = {}, {}, []
-    for name, (how, v) in values.items():
-        vcol = f"_scan_v_{name}"
-        d = d.withColumn(vcol, v)
-        c = F.col(vcol)
+    d = d.withColumns({f"_scan_v_{name}": v for name, (_, v) in values.items()})
+    for name, (how, _) in values.items():
+        c = F.col(f"_scan_v_{name}")
         if how == "last":
             running[f"_scan_r_{name}"] = F.last(c, ignorenulls=True).over(upto)
+            total.append(F.max_by(c, F.when(c.isNotNull(), F.struct(*ordering))).alias(f"_scan_t_{name}"))
         elif how in ("sum", "max", "min", "count"):
             running[f"_scan_r_{name}"] = getattr(F, how)(c).over(upto)
+            total.append(getattr(F, how)(c).alias(f"_scan_t_{name}"))
         else:
             raise ValueError(f"unknown prefix aggregate {how!r}")
+    # Totals come from the rows themselves, so only one branch shuffles whole rows.
+    totals = d.groupBy(*part).agg(*total)
     d = d.withColumns(running)
     for name in values:
         r = F.col(f"_scan_r_{name}")
         # Earlier rows only: the running value of the previous row in the same window order.
         local[f"_scan_l_{name}"] = r if inclusive else F.lag(r, 1).over(w)
-        # The bucket total is the running value at the bucket's last row. Deriving it
-        # from the window output keeps one scan and one exchange for both branches.
-        total.append(F.max_by(r, F.struct(*ordering)).alias(f"_scan_t_{name}"))
     d = d.withColumns(local)
 
     before = Window.partitionBy(*part[:-1]).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -103,7 +104,7 @@ def prefix_scan(df: DataFrame, order: str, aggs: Mapping[str, tuple[str, str | C
             carry[f"_scan_c_{name}"] = F.sum(t).over(before)
         else:
             carry[f"_scan_c_{name}"] = getattr(F, how)(t).over(before)
-    summary = d.groupBy(*part).agg(*total).withColumns(carry).select(*part, *carry.keys())
+    summary = totals.withColumns(carry).select(*part, *carry.keys())
 
     out = d.join(summary, on=part, how="left")
     result = {}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json import encode_click, with_click
-from eventide.functions.timefmt import bucket_end, clock_label, floor_to, local_day
+from eventide.functions.timefmt import MS_PER_DAY, bucket_end, clock_label, floor_to, is_datable, local_day
 from eventide.operators.layout import spread_small_input
 from eventide.operators.scan import DEFAULT_BUCKET_WIDTH, prefix_scan
 from eventide.sources.tables import read_table
@@ -22,6 +22,7 @@ BAN_THRESHOLD = 60
 TREND_BUCKET_MS = 10_000
 TREND_WINDOW_MS = 60_000
 TREND_DELAY_MS = 5_000
+HOUR_MS = 3_600_000
 FEED = "ad_click_feed"
 
 
@@ -126,7 +127,7 @@ def click_trend(clicks: DataFrame, bucket_ms: int = TREND_BUCKET_MS, window_ms:
     expansion runs on aggregated rows.
     """
     slides = window_ms // bucket_ms
-    scanned = prefix_scan(clicks.select("seq", "click_ms"), "seq",
+    scanned = prefix_scan(clicks.where(is_datable(F.col("click_ms"))).select("seq", "click_ms"), "seq",
                           {"m": ("max", "click_ms")}, inclusive=False, bucket_width=bucket_width)
     b_end = bucket_end(F.col("click_ms"), bucket_ms)
     # Index of the first window (0..slides-1) the click is accepted in; slides means none.
@@ -167,7 +168,7 @@ def json_snapshot_sink(spark: SparkSession, root: str) -> DataFrame:
 def sliding_click_counts(clicks: DataFrame, window_ms: int = TREND_WINDOW_MS,
                          slide_ms: int = TREND_BUCKET_MS) -> DataFrame:
     """Clicks per epoch-aligned sliding window, all clicks counted however late."""
-    per_slide = (clicks.groupBy(floor_to(F.col("click_ms"), slide_ms).alias("s"))
+    per_slide = (clicks.where(is_datable(F.col("click_ms"))).groupBy(floor_to(F.col("click_ms"), slide_ms).alias("s"))
                  .agg(F.count(F.lit(1)).alias("n")))
     k = window_ms // slide_ms
     expanded = (per_slide.select("n", "s", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("j"))
@@ -207,3 +208,27 @@ def publish_events_json(spark: SparkSession, root: str) -> DataFrame:
 def kafka_source(spark: SparkSession, root: str) -> DataFrame:
     """The click topic landed as text, once per offset."""
     return land_topic(read_table(spark, root, FEED))
+
+
+def clicks_against_yesterday(clicks: DataFrame) -> DataFrame:
+    """Clicks per ad and clock hour next to those of the same hour a day earlier, 0 where there are none.
+
+    Only hours with a click of any ad appear. Clicks are counted before they are
+    set against the next day, so each click is shuffled once.
+    """
+    hour = floor_to(F.col("click_ms"), HOUR_MS)
+    counts = (clicks.where(is_datable(F.col("click_ms"))).groupBy(hour.alias("hour"), "aid")
+              .agg(F.count(F.lit(1)).alias("n")))
+    both = counts.select(F.explode(F.array(
+        F.struct("hour", "aid", F.col("n").alias("clicks"), F.lit(0).cast("long").alias("clicks_yesterday")),
+        F.struct((F.col("hour") + MS_PER_DAY).alias("hour"), "aid", F.lit(0).cast("long").alias("clicks"),
+                 F.col("n").alias("clicks_yesterday")))).alias("c")).select("c.*")
+    per_ad = both.groupBy("hour", "aid").agg(F.sum("clicks").alias("clicks"),
+                                             F.sum("clicks_yesterday").alias("clicks_yesterday"))
+    return (per_ad.join(counts.select("hour").distinct(), "hour", "left_semi")
+            .select(F.timestamp_millis("hour").alias("hour_start"), "aid", "clicks", "clicks_yesterday"))
+
+
+def ad_clicks_vs_yesterday(spark: SparkSession, root: str) -> DataFrame:
+    """Each ad's clicks per hour compared with the day before."""
+    return clicks_against_yesterday(valid_clicks(read_table(spark, root, FEED)))

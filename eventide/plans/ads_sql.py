@@ -130,3 +130,12 @@ SELECT json_object('advertiseId', aid, 'clickTime', click_ms, 'clickUserCity', c
                    'clickUserId', uid, 'clickUserProvince', province)::VARCHAR AS value
 FROM ({VALID_CLICKS})
 """
+
+ad_clicks_vs_yesterday = f"""
+WITH n AS (SELECT click_ms // 3600000 AS hour, aid, count(*) AS n FROM ({VALID_CLICKS})
+           WHERE click_ms BETWEEN 0 AND 253402300799999 GROUP BY ALL),
+ads AS (SELECT hour, aid FROM n UNION SELECT hour + 24, aid FROM n WHERE hour + 24 IN (SELECT hour FROM n))
+SELECT make_timestamptz(ads.hour * 3600000000) AS hour_start, ads.aid, coalesce(t.n, 0) AS clicks,
+       coalesce(y.n, 0) AS clicks_yesterday
+FROM ads LEFT JOIN n t ON t.hour = ads.hour AND t.aid = ads.aid LEFT JOIN n y ON y.hour = ads.hour - 24 AND y.aid = ads.aid
+"""

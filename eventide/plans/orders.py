@@ -19,7 +19,6 @@ from eventide.operators.lateness import watermark_trace as trace_watermark
 from eventide.operators.layout import compact, rebalance as spread, skew_profile
 from eventide.operators.scan import DEFAULT_BUCKET_WIDTH, prefix_scan
 from eventide.operators.reduce import process_groups
-from eventide.operators.relational import split_by_tag
 from eventide.sources.tables import read_table
 
 FEED = "money_orders"
@@ -54,10 +53,12 @@ def project(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_outputs(spark: SparkSession, root: str) -> DataFrame:
-    """Orders routed to the ``even`` or ``odd`` output by amount; null amounts go nowhere."""
-    outputs = split_by_tag(_orders(spark, root).where(F.col("money").isNotNull()),
-                           F.when(F.col("money") % 2 == 0, F.lit("even")).otherwise(F.lit("odd")))
-    return outputs["even"].unionByName(outputs["odd"]).select("seq", "money", "tag")
+    """Orders tagged for the ``even`` or ``odd`` output by amount, in one pass; null amounts go nowhere.
+
+    ``write.partitionBy("tag")`` gives each output a folder of its own.
+    """
+    tag = F.when(F.col("money") % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
+    return _orders(spark, root).where(F.col("money").isNotNull()).select("seq", "money", tag.alias("tag"))
 
 
 def register_view(spark: SparkSession, root: str, name: str = "orders_rowtime") -> DataFrame:
@@ -246,3 +247,15 @@ def udf_window_process(spark: SparkSession, root: str) -> DataFrame:
     """A user summary of every user's 5 s window of orders."""
     return process_windows(_orders(spark, root))
 
+
+
+def first_orders(orders: DataFrame) -> DataFrame:
+    """One row per ``order_id``: the copy that landed first, however late others come."""
+    return (orders.groupBy("order_id").agg(F.min_by(F.struct("seq", "user_id", "money"), F.col("seq")).alias("o"))
+            .select("order_id", "o.*"))
+
+
+def user_spend_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and money of each user, every order counted once."""
+    return first_orders(_orders(spark, root)).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("money").cast("long")).alias("money"))

@@ -116,3 +116,8 @@ SELECT user_id, make_timestamptz(({_W}) * 1000) AS window_start, count(*) AS ord
        max(create_ms) - min(create_ms) AS span_ms
 FROM money_orders GROUP BY user_id, {_W}
 """
+
+user_spend_totals = """
+SELECT user_id, count(*) AS orders, CAST(sum(money) AS BIGINT) AS money
+FROM (SELECT DISTINCT ON (order_id) * FROM money_orders ORDER BY order_id, seq) GROUP BY user_id
+"""

@@ -6,10 +6,11 @@ so a topic read keeps one row per offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json import with_page_event
+from eventide.functions.timefmt import local_day
 from eventide.operators.layout import spread_small_input
 from eventide.sources.tables import read_table
 from eventide.sources.topics import distinct_offsets
@@ -76,3 +77,29 @@ def status_filter_etl(spark: SparkSession, root: str, table: str = "page_events"
 def page_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Page-event records that cannot be typed, with the reason, for a quarantine table."""
     return invalid_events(read_table(spark, root, FEED))
+
+
+def traffic_by_second(views: DataFrame) -> DataFrame:
+    """Page views and distinct visitors since local midnight, at the end of each second with a view.
+
+    ``views`` has ``user_id`` and ``viewed_at``. A visitor counts from the first
+    view of the day on, so both figures are running sums over one row per second.
+    """
+    timed = views.select("user_id", F.unix_seconds(F.date_trunc("second", "viewed_at")).alias("second"))
+    timed = timed.withColumn("day", local_day(F.col("second") * 1000))
+    arrivals = (timed.groupBy("day", "user_id").agg(F.min("second").alias("second"))
+                .groupBy("day", "second").agg(F.count(F.lit(1)).alias("new")))
+    since_midnight = Window.partitionBy("day").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    return (timed.groupBy("day", "second").agg(F.count(F.lit(1)).alias("views")).join(arrivals, ["day", "second"], "left")
+            .select(F.timestamp_seconds(F.col("second") + 1).alias("tick_time"), "day",
+                    F.sum("views").over(since_midnight).alias("pv"),
+                    F.sum(F.coalesce("new", F.lit(0))).over(since_midnight).alias("uv")))
+
+
+def site_traffic_live(spark: SparkSession, root: str) -> DataFrame:
+    """The site's views and visitors of the day so far, second by second."""
+    feed = spread_small_input(read_table(spark, root, FEED).select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
+    events = distinct_offsets(with_page_event(feed),
+                              ["kafka_partition", "kafka_offset", "kafka_ts", "user_id", "page_id", "is_object"])
+    views = events.where(F.col("is_object") & F.col("user_id").isNotNull() & F.col("page_id").isNotNull())
+    return traffic_by_second(views.select("user_id", F.col("kafka_ts").alias("viewed_at")))

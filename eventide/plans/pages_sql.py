@@ -34,3 +34,16 @@ FROM (
     FROM page_status_feed))
 WHERE NOT ok OR user_id IS NULL OR page_id IS NULL
 """
+
+site_traffic_live = f"""
+WITH views AS (
+  SELECT user_id, epoch_us(kafka_ts) // 1000000 AS second, (epoch_us(kafka_ts) // 1000000 + 28800) // 86400 AS day
+  FROM ({json_topic_table}) JOIN (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts FROM page_status_feed)
+    USING (kafka_partition, kafka_offset)
+  WHERE valid AND user_id IS NOT NULL AND page_id IS NOT NULL
+), ticks AS (SELECT DISTINCT day, second FROM views)
+SELECT make_timestamptz((t.second + 1) * 1000000) AS tick_time,
+       strftime(make_timestamp((t.second + 28800) * 1000000), '%Y-%m-%d') AS day,
+       count(*) AS pv, count(DISTINCT user_id) AS uv
+FROM ticks t JOIN views v ON v.day = t.day AND v.second <= t.second GROUP BY t.day, t.second
+"""

@@ -46,13 +46,15 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
     Positions come from the query's checkpoint on restart, not from consumer
     group offsets; new partitions of a subscribed topic are picked up as they
-    appear. Requires the Spark Kafka connector on the classpath.
+    appear. Offsets that the topic no longer holds fail the query, unless
+    ``options`` set ``failOnDataLoss``. Requires the Spark Kafka connector on
+    the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("failOnDataLoss", "true"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(

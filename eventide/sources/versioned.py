@@ -36,3 +36,23 @@ def latest_version(spark: SparkSession, target: str) -> str:
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{name}/_SUCCESS")):
             return f"{target.rstrip('/')}/{name}"
     raise FileNotFoundError(f"no committed version below {target}")
+
+
+def _folders(spark: SparkSession, folder: str) -> list[str]:
+    fs, root, _ = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()) if fs.exists(root) else []
+
+
+def newest_committed(spark: SparkSession, folder: str, before: str | None = None) -> str | None:
+    """The last folder by name below ``folder`` that holds a finished write, of those whose name is below ``before``."""
+    fs, _, jvm = _fs(spark, folder)
+    for name in reversed(_folders(spark, folder)):
+        if (before is None or name < before) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
+            return f"{folder}/{name}"
+    return None
+
+
+def committed_batches(spark: SparkSession, folder: str, first: int) -> list[str]:
+    """Folders ``batch_id=N`` below ``folder`` with N from ``first`` on."""
+    return [f"{folder}/{n}" for n in _folders(spark, folder)
+            if n.startswith("batch_id=") and int(n.removeprefix("batch_id=")) >= first]

@@ -3,15 +3,15 @@
 Sources are topic records (``kafka_partition``, ``kafka_offset``,
 ``kafka_ts``, ``value``, and ``seq`` when landed); ``sources.topics.kafka_stream``
 gives them from a live topic, and a landed feed folder can be replayed with
-``topic_replay``. Every query keeps its positions and state under its
-checkpoint; sinks write absolute values per batch id, so a replayed batch
-changes nothing.
+``topic_replay``; queries over a replay are told that records are
+``redelivered``. Every query keeps its positions and state under its
+checkpoint. Sinks write absolute values per batch id, or appended rows that
+``sources.appended.read_batches`` gives once, so a replayed batch changes
+nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.json import with_click, with_page_event
 from eventide.functions.numeric import MONEY, exact_price, round_money
-from eventide.functions.timefmt import bucket_end, clock_label, local_day
+from eventide.functions.timefmt import bucket_end, clock_label, is_datable, local_day
+from eventide.session import run_folder
+from eventide.sources.appended import append_batch, earlier_batches, read_batches
 from eventide.sources.keyed import KeyedTable
+from eventide.sources.topics import OFFSET_KEY, first_delivery
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("topic", T.StringType()),
@@ -32,7 +35,10 @@ TOPIC_SCHEMA = T.StructType([
 
 def topic_replay(spark: SparkSession, folder: str, schema: T.StructType = TOPIC_SCHEMA,
                  files_per_trigger: int = 1) -> DataFrame:
-    """Landed topic files in a folder as a stream, a few files per micro-batch."""
+    """Landed topic files in a folder as a stream, a few files per micro-batch.
+
+    ``folder`` may be a pattern, which also finds a table that is a single file.
+    """
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
@@ -43,78 +49,92 @@ def _start(df: DataFrame, checkpoint: str, batch_fn, mode: str, available_now: b
     return w.start()
 
 
-def first_deliveries(records: DataFrame, redelivery_window: str = "2 hours") -> DataFrame:
-    """Drop redelivered copies of an offset that arrive within ``redelivery_window``
-    of the first; state for an offset is kept only that long.
+def first_deliveries(records: DataFrame, redelivered: bool = True) -> DataFrame:
+    """Drop later copies of an offset, however late they come.
 
-    Apply it after decoding and filter after it: a filter on decoded fields
-    placed directly on the decoding projections would be pushed into them and
-    inline the JSON parse once per reference.
+    A live topic gives each offset once and needs no state (``redelivered``
+    false). Landed feeds repeat some records; each offset of a replay then stays
+    in the state store as a key. Apply it after decoding and filter after it: a
+    filter on decoded fields placed directly on the decoding projections would
+    be pushed into them and inline the JSON parse once per reference.
     """
-    return (records.withWatermark("kafka_ts", redelivery_window)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+    return records.dropDuplicates(list(OFFSET_KEY)) if redelivered else records
 
 
 def region_counts_stream(records: DataFrame, table: str, quarantine: str, checkpoint: str,
-                         redelivery_window: str = "2 hours", available_now: bool = False) -> list[StreamingQuery]:
+                         redelivered: bool = False, available_now: bool = False) -> list[StreamingQuery]:
     """Daily clicks per province, city and ad, upserted as absolute counts; invalid
     records appended to a quarantine folder with their reason.
 
     Returns the counting query and the quarantine query (each with its own
     checkpoint below ``checkpoint``).
     """
-    decoded = first_deliveries(with_click(records), redelivery_window)
+    decoded = first_deliveries(with_click(records), redelivered)
     valid = decoded.where(F.col("reason").isNull()).withColumn("day", local_day(F.col("click_ms")))
     counts = (valid.groupBy("day", "province", "city", "aid")
               .agg(F.count(F.lit(1)).cast("int").alias("count")))
     store = KeyedTable(records.sparkSession, table, ["day", "province", "city", "aid"])
     counting = _start(counts, f"{checkpoint}/counts", lambda b, i: store.upsert(b, i), "update", available_now)
 
+    return [counting, quarantine_stream(records, quarantine, f"{checkpoint}/quarantine", redelivered, available_now)]
+
+
+def quarantine_stream(records: DataFrame, quarantine: str, checkpoint: str, redelivered: bool = False,
+                      available_now: bool = False) -> StreamingQuery:
+    """Click records that are not a valid click, appended with their reason, once per offset.
+
+    Of ``redelivered`` copies the one with the least ``seq`` decides. The offsets
+    of earlier batches are kept in a table beside the checkpoint.
+    """
+    columns = [*OFFSET_KEY, "value", "reason"]
+    seen = f"{checkpoint}-offsets"
+
     def park(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("seq", "kafka_partition", "kafka_offset", "value", "reason")
-         .write.parquet(f"{quarantine}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
+        if redelivered:
+            batch = first_delivery(batch, columns)
+            before = earlier_batches(batch.sparkSession, seen, batch_id)
+            if before is not None:
+                batch = batch.join(before.select(*OFFSET_KEY), list(OFFSET_KEY), "left_anti")
+            batch = batch.persist()
+            append_batch(batch.select(*OFFSET_KEY), seen, batch_id)
+        append_batch(batch.where(F.col("reason").isNotNull()).select(*columns), quarantine, batch_id)
+        batch.unpersist()
 
-    parked = _start(decoded.where(F.col("reason").isNotNull()), f"{checkpoint}/quarantine", park, "append",
-                    available_now)
-    return [counting, parked]
+    return _start(with_click(records), checkpoint, park, "append", available_now)
 
 
 def page_filter_stream(records: DataFrame, output: str, quarantine: str, checkpoint: str,
-                       redelivery_window: str = "2 hours", partitions: int = 4,
+                       redelivered: bool = False, partitions: int = 4,
                        available_now: bool = False) -> StreamingQuery:
     """Copy successful page events as compact JSON messages, spread round-robin over
     ``partitions`` files per batch; invalid records go to the quarantine folder."""
-    events = first_deliveries(with_page_event(records), redelivery_window)
+    events = first_deliveries(with_page_event(records), redelivered)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         ok = F.col("is_object") & F.col("user_id").isNotNull() & F.col("page_id").isNotNull()
         passed = batch.where(ok & (F.col("status") == F.lit("success")))
-        (passed.select(F.to_json(F.struct("user_id", "page_id", "status")).alias("value"))
-         .repartition(partitions).write.text(f"{output}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
-        (batch.where(~ok).select("kafka_partition", "kafka_offset", "value")
-         .write.parquet(f"{quarantine}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
+        messages = passed.select(F.to_json(F.struct("user_id", "page_id", "status")).alias("value"))
+        append_batch(messages.repartition(partitions), output, batch_id, "text")
+        append_batch(batch.where(~F.coalesce(ok, F.lit(False))).select(*OFFSET_KEY, "value"), quarantine, batch_id)
         batch.unpersist()
 
     return _start(events, checkpoint, route, "append", available_now)
 
 
 def trend_stream(records: DataFrame, snapshots: str, checkpoint: str, delay: str = "5 seconds",
-                 available_now: bool = False) -> StreamingQuery:
+                 redelivered: bool = False, available_now: bool = False) -> StreamingQuery:
     """Clicks per 10 s bucket in sliding one-minute windows, one chart snapshot per window.
 
     Windows are emitted once, when the watermark (greatest click time seen,
-    minus ``delay``) passes their end; clicks later than that are dropped by
-    Spark. The snapshot is a JSON array of ``{xtime, yclick}`` sorted by
+    minus ``delay``) passes their end; a late click still counts in every window
+    that is open. The snapshot is a JSON array of ``{xtime, yclick}`` sorted by
     ``xtime``, written under the window's end time.
     """
-    timed = with_click(records).withColumns({"click_time": F.timestamp_millis("click_ms"),
-                                             "bucket_ms": bucket_end(F.col("click_ms"))})
-    # One watermark, on click time, serves both the redelivery filter and the windows:
-    # a copy arriving after its click time fell behind the watermark is late anyway.
-    counts = (timed.withWatermark("click_time", delay)
-              .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
-              .where(F.col("reason").isNull())
+    clicks = first_deliveries(with_click(records), redelivered).where(F.col("reason").isNull() & is_datable(F.col("click_ms")))
+    # The watermark comes after the redelivery filter, which would drop every click behind it.
+    counts = (clicks.withColumns({"click_time": F.timestamp_millis("click_ms"), "bucket_ms": bucket_end(F.col("click_ms"))})
+              .withWatermark("click_time", delay)
               .groupBy(F.window("click_time", "60 seconds", "10 seconds").alias("w"), "bucket_ms")
               .agg(F.count(F.lit(1)).alias("clicks")))
 
@@ -122,7 +142,7 @@ def trend_stream(records: DataFrame, snapshots: str, checkpoint: str, delay: str
         point = F.struct(clock_label(F.col("bucket_ms")).alias("xtime"), F.col("clicks").cast("string").alias("yclick"))
         snaps = (batch.groupBy(F.col("w.end").alias("window_end"))
                  .agg(F.to_json(F.array_sort(F.collect_list(point))).alias("snapshot")))
-        snaps.write.parquet(f"{snapshots}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        append_batch(snaps, snapshots, batch_id)
 
     return _start(counts, checkpoint, publish, "append", available_now)
 
@@ -146,6 +166,7 @@ def leaderboard_stream(payments: DataFrame, totals: str, board: str, checkpoint:
     store = KeyedTable(payments.sparkSession, totals, ["day", "category"])
 
     def rank(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         store.upsert(batch, batch_id)
         days = batch.select("day").distinct()
         current = store.read().join(days, "day", "left_semi").withColumn("category_total", round_money("amount"))
@@ -155,21 +176,21 @@ def leaderboard_stream(payments: DataFrame, totals: str, board: str, checkpoint:
             "tick_time": F.max("last_paid").over(per_day),
             "rank": F.row_number().over(per_day.orderBy(F.col("category_total").desc(), "category"))})
             .where(F.col("rank") <= k))
-        (ranked.select("tick_time", "day", F.col("total").cast(MONEY), F.col("rank").cast("int"), "category",
-                       F.col("category_total").cast(MONEY))
-         .write.parquet(f"{board}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
+        append_batch(ranked.select("tick_time", "day", F.col("total").cast(MONEY), F.col("rank").cast("int"), "category",
+                                   F.col("category_total").cast(MONEY)), board, batch_id)
+        batch.unpersist()
 
     return _start(sums, checkpoint, rank, "update", available_now, interval)
 
 
-def land_topic_stream(records: DataFrame, sink: str, checkpoint: str, redelivery_window: str = "2 hours",
+def land_topic_stream(records: DataFrame, sink: str, checkpoint: str, redelivered: bool = False,
                       available_now: bool = False) -> StreamingQuery:
     """Land a topic into a Parquet folder, every record's value as text, once per offset.
 
     Positions come from the checkpoint on restart (never from consumer-group
     offsets), and the file sink commits each batch once.
     """
-    landed = first_deliveries(records, redelivery_window).select(
+    landed = first_deliveries(records, redelivered).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "value")
     w = (landed.writeStream.format("parquet").outputMode("append").option("path", sink)
          .option("checkpointLocation", checkpoint))
@@ -178,27 +199,31 @@ def land_topic_stream(records: DataFrame, sink: str, checkpoint: str, redelivery
 
 
 def click_fraud_job(records: DataFrame, counts_table: str, bans_table: str, checkpoint: str, threshold: int = 60,
-                    redelivery_window: str = "2 hours", available_now: bool = False) -> StreamingQuery:
+                    redelivered: bool = False, available_now: bool = False) -> StreamingQuery:
     """Frozen daily click counts per user and ad, and the blacklist, kept in keyed state.
 
     Every micro-batch upserts the new absolute counts by (day, uid, aid) and the
-    new bans by uid; a banned user's later clicks change nothing.
+    new bans by uid; a banned user's later clicks change nothing. A ban names the
+    click that caused it by ``ban_seq``, or by partition and offset where the
+    records have no ``seq``.
     """
     from eventide.streaming.state import click_fraud_stream
 
-    clicks = (first_deliveries(with_click(records), redelivery_window).where(F.col("reason").isNull())
-              .withColumn("day", local_day(F.col("click_ms"))))
+    # Of redelivered copies the first in arrival order counts, so the processor itself leaves out the others.
+    clicks = with_click(records).where(F.col("reason").isNull()).withColumn("day", local_day(F.col("click_ms")))
     spark = records.sparkSession
     counts = KeyedTable(spark, counts_table, ["day", "uid", "aid"])
     bans = KeyedTable(spark, bans_table, ["uid"])
 
+    found_by = ["ban_seq"] if "seq" in records.columns else ["ban_partition", "ban_offset"]
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         counts.upsert(batch.where(F.col("kind") == "count").select("day", "uid", "aid", "count"), batch_id)
-        bans.upsert(batch.where(F.col("kind") == "ban").select("uid", "day", "aid", "ban_seq"), batch_id)
+        bans.upsert(batch.where(F.col("kind") == "ban").select("uid", "day", "aid", *found_by), batch_id)
         batch.unpersist()
 
-    return _start(click_fraud_stream(clicks, threshold), checkpoint, write, "append", available_now)
+    return _start(click_fraud_stream(clicks, threshold, redelivered), checkpoint, write, "append", available_now)
 
 
 def review_job(finished: DataFrame, reviews: DataFrame, sink: str, checkpoint: str, timeout_ms: int = 5000,
@@ -217,3 +242,19 @@ def review_job(finished: DataFrame, reviews: DataFrame, sink: str, checkpoint: s
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def blacklist_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The click-fraud blacklist after streaming the landed click topic."""
+    work = run_folder(spark, "blacklist")
+    click_fraud_job(topic_replay(spark, f"{root}/ad_click_feed.*"), f"{work}/counts", f"{work}/bans",
+                    f"{work}/checkpoint", redelivered=True, available_now=True).awaitTermination()
+    return KeyedTable(spark, f"{work}/bans", ["uid"]).read()
+
+
+def ad_click_quarantine_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid click records with their reason, appended while the landed click topic streams in."""
+    work = run_folder(spark, "quarantine")
+    quarantine_stream(topic_replay(spark, f"{root}/ad_click_feed.*"), f"{work}/rows", f"{work}/checkpoint",
+                      redelivered=True, available_now=True).awaitTermination()
+    return read_batches(spark, f"{work}/rows").drop("batch_id")

@@ -16,8 +16,6 @@ values again and a stopped query resumes where it left off.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,18 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.timefmt import floor_to
 from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE
 from eventide.operators.scan import prefix_scan
+from eventide.sources.appended import append_batch, earlier_batches, read_batches
 
 WINDOW_KEY = ["user_id", "window_start_ms"]
 
 
-def _committed(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    try:
-        log = spark.read.option("basePath", folder).parquet(folder)
-    except Exception:  # nothing committed yet
-        return None
-    return log.where(F.col("batch_id") < before)
-
-
 def _latest(log: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     best = F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v")
     return log.groupBy(*keys).agg(best).select(*keys, "_v.*")
@@ -46,12 +37,12 @@ def late_window_stream(orders: DataFrame, out: str, checkpoint: str, size_ms: in
                        lateness_ms: int = 5000, available_now: bool = False) -> StreamingQuery:
     """Money per user and window over accepted orders, with too-late orders routed aside.
 
-    Results: ``read_window_totals(spark, out)`` and ``spark.read.parquet(out + "/late")``.
+    Results: ``read_window_totals(spark, out)`` and ``read_late_orders(spark, out)``.
     """
     spark = orders.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        marks = _committed(spark, f"{out}/mark", batch_id)
+        marks = earlier_batches(spark, f"{out}/mark", batch_id)
         carried = marks.agg(F.max("max_ms")).first()[0] if marks is not None else None
         scanned = prefix_scan(batch, "seq", {"_m": ("max", "create_ms")}, inclusive=False)
         m = F.greatest(F.col("_m"), F.lit(carried)) if carried is not None else F.col("_m")
@@ -62,14 +53,13 @@ def late_window_stream(orders: DataFrame, out: str, checkpoint: str, size_ms: in
             "lateness": F.when(m.isNull() | (m < end + F.lit(delay_ms)), F.lit(ON_TIME))
                          .when(m < end + F.lit(delay_ms + lateness_ms), F.lit(LATE)).otherwise(F.lit(TOO_LATE))})
         rows.persist()
-        attempt = uuid.uuid4().hex
-        (rows.where(F.col("lateness") == TOO_LATE)
-         .select("seq", "order_id", "user_id", "money", "create_ms",
-                 F.timestamp_millis("window_start_ms").alias("window_start"))
-         .write.parquet(f"{out}/late/batch_id={batch_id}/attempt={attempt}"))
+        late = rows.where(F.col("lateness") == TOO_LATE).select(
+            "seq", "order_id", "user_id", "money", "create_ms",
+            F.timestamp_millis("window_start_ms").alias("window_start"))
+        append_batch(late, f"{out}/late", batch_id)
         part = (rows.where(F.col("lateness") != TOO_LATE).groupBy(*WINDOW_KEY)
                 .agg(F.sum(F.col("money").cast("long")).alias("money"), F.count(F.lit(1)).alias("orders")))
-        totals = _committed(spark, f"{out}/totals", batch_id)
+        totals = earlier_batches(spark, f"{out}/totals", batch_id)
         if totals is not None:
             before = _latest(totals, WINDOW_KEY, ["money", "orders"]).withColumnsRenamed(
                 {"money": "_pm", "orders": "_po"})
@@ -80,11 +70,10 @@ def late_window_stream(orders: DataFrame, out: str, checkpoint: str, size_ms: in
                 F.when(F.col("money").isNull() & F.col("_pm").isNull(), F.lit(None))
                 .otherwise(F.coalesce("money", F.lit(0)) + F.coalesce("_pm", F.lit(0))).alias("money"),
                 (F.col("orders") + F.coalesce("_po", F.lit(0))).alias("orders"))
-        part.write.parquet(f"{out}/totals/batch_id={batch_id}/attempt={attempt}")
+        append_batch(part, f"{out}/totals", batch_id)
         top = rows.agg(F.max("create_ms")).first()[0]
         new_max = max(v for v in (carried, top) if v is not None) if (carried, top) != (None, None) else None
-        spark.createDataFrame([(new_max,)], "max_ms long").write.parquet(
-            f"{out}/mark/batch_id={batch_id}/attempt={attempt}")
+        append_batch(spark.createDataFrame([(new_max,)], "max_ms long"), f"{out}/mark", batch_id)
         rows.unpersist()
 
     w = orders.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
@@ -94,8 +83,12 @@ def late_window_stream(orders: DataFrame, out: str, checkpoint: str, size_ms: in
 
 def read_window_totals(spark: SparkSession, out: str, size_ms: int = 5000) -> DataFrame:
     """The main output: the latest totals of every (user, window)."""
-    log = spark.read.option("basePath", f"{out}/totals").parquet(f"{out}/totals")
-    latest = _latest(log, WINDOW_KEY, ["money", "orders"])
+    latest = _latest(read_batches(spark, f"{out}/totals"), WINDOW_KEY, ["money", "orders"])
     return latest.select("user_id", F.timestamp_millis("window_start_ms").alias("window_start"),
                          F.timestamp_millis(F.col("window_start_ms") + size_ms).alias("window_end"),
                          "money", "orders")
+
+
+def read_late_orders(spark: SparkSession, out: str) -> DataFrame:
+    """The late side output: every too-late order once."""
+    return read_batches(spark, f"{out}/late").drop("batch_id")

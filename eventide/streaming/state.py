@@ -46,7 +46,9 @@ def previous_readings_stream(readings: DataFrame) -> DataFrame:
             .transformWithStateInPandas(PreviousReading(), PREVIOUS_OUTPUT, "Append", "None"))
 
 
-CLICK_STATE_OUTPUT = "kind string, uid string, day string, aid string, count long, ban_seq long"
+CLICK_STATE_OUTPUT = ("kind string, uid string, day string, aid string, count long, ban_seq long, "
+                      "ban_partition int, ban_offset long")
+ARRIVAL = ["seq", "kafka_ts", "kafka_partition", "kafka_offset"]
 
 
 class ClickFraudGuard(StatefulProcessor):
@@ -56,48 +58,66 @@ class ClickFraudGuard(StatefulProcessor):
     (day, ad) count, and a count above the threshold bans the user with that
     click. Emits the new absolute count of every (day, ad) changed in the
     batch (``kind = 'count'``) and the ban when it happens (``kind = 'ban'``).
+
+    With ``redelivered``, the offsets of a user's clicks are kept until the ban,
+    and only the first copy of each counts.
     """
 
-    def __init__(self, threshold: int = 60):
-        self.threshold = threshold
+    def __init__(self, threshold: int = 60, redelivered: bool = False):
+        self.threshold, self.redelivered = threshold, redelivered
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.ban = handle.getValueState("ban", "day string, aid string, ban_seq long")
         self.counts = handle.getMapState("counts", "day string, aid string", "count long")
+        self.seen = handle.getValueState("seen", "places array<string>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         if self.ban.exists():
             return
         uid = key[0]
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(ARRIVAL)
+        if self.redelivered:
+            seen = list(self.seen.get()[0]) if self.seen.exists() else []
+            places = pdf["kafka_partition"].astype(str) + ":" + pdf["kafka_offset"].astype(str)
+            fresh = ~(places.duplicated() | places.isin(set(seen)))
+            pdf = pdf[fresh]
+            self.seen.update((seen + places[fresh].tolist(),))
         changed: dict[tuple, int] = {}
         ban = None
-        for day, aid, seq in zip(pdf["day"], pdf["aid"], pdf["seq"]):
+        for day, aid, *place in zip(pdf["day"], pdf["aid"], pdf["seq"], pdf["kafka_partition"], pdf["kafka_offset"]):
             k = (day, aid)
             if k not in changed:
                 changed[k] = self.counts.getValue(k)[0] if self.counts.containsKey(k) else 0
             changed[k] += 1
             if changed[k] > self.threshold:
-                ban = (day, aid, int(seq))
+                ban = (day, aid, *(None if pd.isna(v) else int(v) for v in place))
                 break
         for k, n in changed.items():
             self.counts.updateValue(k, (n,))
-        out = [("count", uid, d, a, n, None) for (d, a), n in changed.items()]
+        out = [("count", uid, d, a, n, None, None, None) for (d, a), n in changed.items()]
         if ban:
-            self.ban.update(ban)
-            out.append(("ban", uid, ban[0], ban[1], None, ban[2]))
-        yield pd.DataFrame(out, columns=["kind", "uid", "day", "aid", "count", "ban_seq"]).astype(
-            {"count": "Int64", "ban_seq": "Int64"})
+            self.ban.update(ban[:3])
+            if self.redelivered:
+                self.seen.clear()
+            out.append(("ban", uid, ban[0], ban[1], None, *ban[2:]))
+        yield pd.DataFrame(out, columns=["kind", "uid", "day", "aid", "count", "ban_seq", "ban_partition", "ban_offset"]
+                           ).astype({"count": "Int64", "ban_seq": "Int64", "ban_partition": "Int32", "ban_offset": "Int64"})
 
     def close(self) -> None:
         pass
 
 
-def click_fraud_stream(clicks: DataFrame, threshold: int = 60) -> DataFrame:
+def click_fraud_stream(clicks: DataFrame, threshold: int = 60, redelivered: bool = False) -> DataFrame:
     """Streaming form of the blacklist and frozen counts: absolute updates per batch,
-    to be upserted by (day, uid, aid) for counts and by uid for bans."""
-    return (clicks.select("seq", "uid", "day", "aid").groupBy("uid")
-            .transformWithStateInPandas(ClickFraudGuard(threshold), CLICK_STATE_OUTPUT, "Append", "None"))
+    to be upserted by (day, uid, aid) for counts and by uid for bans.
+
+    Clicks are taken in order of ``seq``, or of topic time, partition and offset
+    where they come from a live topic and have none.
+    """
+    types = {"seq": "long", "kafka_ts": "timestamp", "kafka_partition": "int", "kafka_offset": "long"}
+    arrival = [(F.col(c) if c in clicks.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+    return (clicks.select("uid", "day", "aid", *arrival).groupBy("uid")
+            .transformWithStateInPandas(ClickFraudGuard(threshold, redelivered), CLICK_STATE_OUTPUT, "Append", "None"))
 
 
 REVIEW_OUTPUT = "user_id string, order_id string, completed_ms long, outcome string, decided_ms long"
@@ -159,10 +179,12 @@ def review_deadline_stream(events: DataFrame, timeout_ms: int = 5000, delay: str
 
     ``events`` has ``kind`` ('order' or 'review'), ``order_id``, ``user_id``,
     ``event_ms`` and ``seq``. The watermark on event time drives the deadlines;
-    an order is emitted once the watermark passes its deadline.
+    an order is emitted once the watermark passes its deadline, and one that is
+    completed late, after its deadline has passed, at once.
     """
     timed = events.withColumn("event_time", F.timestamp_millis(F.coalesce("event_ms", F.lit(0))))
-    return (timed.withWatermark("event_time", delay).groupBy("order_id")
+    # Without the time column itself, rows behind the watermark reach the processor.
+    return (timed.withWatermark("event_time", delay).drop("event_time").groupBy("order_id")
             .transformWithStateInPandas(ReviewDeadline(timeout_ms), REVIEW_OUTPUT, "Append", "EventTime"))
 
 

@@ -8,14 +8,13 @@ off. Results go to sinks that make a replayed micro-batch harmless.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.text import word_message
 from eventide.plans.words import word_counts
+from eventide.sources.appended import append_batch
 from eventide.sources.files import text_stream
 from eventide.sources.keyed import KeyedTable
 
@@ -41,7 +40,8 @@ def word_count_stream(spark: SparkSession, landing: str, table: str, messages: s
     In ``update`` mode each micro-batch carries the new absolute count of every
     word it changed. ``foreachBatch`` writes them into a keyed table under the
     batch id and publishes them as ``word:::count`` messages under the same
-    id, so re-running a batch after a restart overwrites rather than adds.
+    id; ``sources.appended.read_batches`` gives them once, however often a batch
+    ran.
     """
     counts = word_counts(text_stream(spark, landing, max_files_per_trigger), banned)
     store = KeyedTable(spark, table, ["word"])
@@ -49,8 +49,7 @@ def word_count_stream(spark: SparkSession, landing: str, table: str, messages: s
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         store.upsert(batch, batch_id)
-        (batch.select(word_message(F.col("word"), F.col("count")).alias("value"))
-         .write.text(f"{messages}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
+        append_batch(batch.select(word_message(F.col("word"), F.col("count")).alias("value")), messages, batch_id, "text")
         batch.unpersist()
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)

@@ -88,7 +88,7 @@ def test_review_deadlines_stream_equals_batch(spark, scratch, parts):
 def test_late_window_stream_equals_batch_across_restarts(spark, scratch, parts):
     from conftest import data_root
     from eventide.plans import orders as order_jobs
-    from eventide.streaming.lateness import late_window_stream, read_window_totals
+    from eventide.streaming.lateness import late_window_stream, read_late_orders, read_window_totals
 
     feed = spark.read.parquet(f"{data_root()}/odd/money_orders.parquet")
     stream = _replay(spark, feed, f"{scratch}/in", parts)
@@ -97,7 +97,7 @@ def test_late_window_stream_equals_batch_across_restarts(spark, scratch, parts):
         late_window_stream(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
     want = order_jobs.late_window_outputs(feed)
     got_main = read_window_totals(spark, f"{scratch}/out")
-    got_late = spark.read.parquet(f"{scratch}/out/late").drop("batch_id", "attempt")
+    got_late = read_late_orders(spark, f"{scratch}/out")
     for got, expect in ((got_main, want["main"]), (got_late, want["late"])):
         g, w = compare.rows_of_spark(got), compare.rows_of_spark(expect)
         assert g == w, compare.diff(g, w)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from eventide.plans import ads, pages
+from eventide.sources.appended import read_batches
 from eventide.sources.keyed import KeyedTable
 from eventide.streaming.apps import (latest_snapshots, leaderboard_stream, page_filter_stream, region_counts_stream,
                                      topic_replay, trend_stream)
@@ -31,12 +32,12 @@ def _split(spark, table: str, folder: str, parts: int, order: str = "kafka_ts"):
 def test_region_counts_stream_equals_batch(spark, scratch):
     feed = _split(spark, "ad_click_feed", f"{scratch}/feed", 3)
     queries = region_counts_stream(topic_replay(spark, f"{scratch}/feed"), f"{scratch}/table", f"{scratch}/q",
-                                   f"{scratch}/ck", available_now=True)
+                                   f"{scratch}/ck", redelivered=True, available_now=True)
     for q in queries:
         q.awaitTermination()
     got = KeyedTable(spark, f"{scratch}/table", ["day", "province", "city", "aid"]).read()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ads.clicks_by_region(ads.valid_clicks(feed)).collect()))
-    parked = spark.read.parquet(f"{scratch}/q").select("kafka_partition", "kafka_offset", "reason")
+    parked = read_batches(spark, f"{scratch}/q").select("kafka_partition", "kafka_offset", "reason")
     want = ads.invalid_records(feed).select("kafka_partition", "kafka_offset", "reason")
     assert sorted(map(tuple, parked.collect())) == sorted(map(tuple, want.collect()))
 
@@ -45,9 +46,9 @@ def test_page_filter_stream_equals_batch(spark, scratch):
     feed = _split(spark, "page_status_feed", f"{scratch}/feed", 2)
     schema = feed.schema
     q = page_filter_stream(topic_replay(spark, f"{scratch}/feed", schema), f"{scratch}/out", f"{scratch}/q",
-                           f"{scratch}/ck", available_now=True)
+                           f"{scratch}/ck", redelivered=True, available_now=True)
     q.awaitTermination()
-    got = spark.read.text(f"{scratch}/out").select(
+    got = read_batches(spark, f"{scratch}/out", "text").select(
         F.from_json("value", "user_id long, page_id long, status string").alias("j")).select("j.*")
     want = pages.successful_events(pages.page_event_table(feed))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -56,7 +57,7 @@ def test_page_filter_stream_equals_batch(spark, scratch):
 def test_trend_snapshots_have_sorted_points(spark, scratch):
     _split(spark, "ad_click_feed", f"{scratch}/feed", 3)
     trend_stream(topic_replay(spark, f"{scratch}/feed"), f"{scratch}/snap", f"{scratch}/ck",
-                 available_now=True).awaitTermination()
+                 redelivered=True, available_now=True).awaitTermination()
     snaps = latest_snapshots(spark, f"{scratch}/snap").collect()
     assert snaps
     for r in snaps:
@@ -72,7 +73,7 @@ def test_leaderboard_stream_ranks_whole_day(spark, scratch):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
     leaderboard_stream(stream, f"{scratch}/totals", f"{scratch}/board", f"{scratch}/ck",
                        available_now=True).awaitTermination()
-    board = spark.read.parquet(f"{scratch}/board")
+    board = read_batches(spark, f"{scratch}/board")
     assert board.count() > 0
     per_batch = board.groupBy("batch_id", "day").agg(F.max("rank").alias("k"), F.countDistinct("category").alias("n"))
     assert all(r.k == r.n and r.k <= 3 for r in per_batch.collect())
@@ -85,7 +86,7 @@ def test_topic_landing_keeps_one_row_per_offset_across_restarts(spark, scratch):
     feed = _split(spark, "ad_click_feed", f"{scratch}/feed", 3)
     for _ in range(2):
         land_topic_stream(topic_replay(spark, f"{scratch}/feed"), f"{scratch}/landed", f"{scratch}/ck",
-                          available_now=True).awaitTermination()
+                          redelivered=True, available_now=True).awaitTermination()
     got = spark.read.parquet(f"{scratch}/landed")
     assert sorted(map(repr, got.collect())) == sorted(map(repr, land_topic(feed).collect()))
 
@@ -98,7 +99,7 @@ def test_region_counts_survive_a_restart(spark, scratch):
         if i == 1:
             continue  # land two files before the first run, the third before the restart
         for q in region_counts_stream(topic_replay(spark, f"{scratch}/feed"), f"{scratch}/table", f"{scratch}/q",
-                                      f"{scratch}/ck", available_now=True):
+                                      f"{scratch}/ck", redelivered=True, available_now=True):
             q.awaitTermination()
     got = KeyedTable(spark, f"{scratch}/table", ["day", "province", "city", "aid"]).read()
     want = ads.clicks_by_region(ads.valid_clicks(feed))
@@ -110,7 +111,7 @@ def test_click_fraud_job_equals_batch(spark, scratch):
 
     feed = _split(spark, "ad_click_feed", f"{scratch}/feed", 3)
     click_fraud_job(topic_replay(spark, f"{scratch}/feed"), f"{scratch}/counts", f"{scratch}/bans", f"{scratch}/ck",
-                    threshold=3, available_now=True).awaitTermination()
+                    threshold=3, redelivered=True, available_now=True).awaitTermination()
     clicks = ads.valid_clicks(feed)
     got = KeyedTable(spark, f"{scratch}/counts", ["day", "uid", "aid"]).read()
     want = ads.frozen_click_counts(clicks, threshold=3)
