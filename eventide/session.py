@@ -1,18 +1,23 @@
 """Spark session defaults and shared-folder helpers.
 
 Jobs that cut lineage or keep streaming state write under the folder that the
-cluster names in ``spark.checkpoint.dir``. The library reads that setting and
-only sets it when it is missing (as in local tests).
+cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,8 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE_CONF: ROCKSDB,
 }
 
 
@@ -36,19 +40,30 @@ def build_session(app_name: str = "eventide", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder of the cluster.
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, which keyed processors need."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
 
-    Reads ``spark.checkpoint.dir``; when it is unset and ``fallback`` is given,
-    sets it to ``fallback`` (local runs and tests) and returns that.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the cluster, as named in ``spark.checkpoint.dir``.
+
+    A local session without one gets a temporary folder; on a cluster its absence
+    is an error, because executors do not share their local disks.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        if fallback is None:
-            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for state")
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a folder that all machines share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -60,16 +75,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def materialize(df):
     """Compute ``df`` once for several consumers.
 
-    With a shared checkpoint folder configured, the rows are written there and
-    the lineage is cut (``checkpoint``), so a lost executor does not recompute
-    them. Without one, they are kept with ``persist`` (memory, then disk) and
-    recomputed from lineage if lost. Use it for aggregated, bounded data only.
+    The rows are written to the shared checkpoint folder and the lineage is cut
+    (``checkpoint``), so a lost executor does not recompute them.
     """
-    from pyspark import StorageLevel
-
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None and df.sparkSession.conf.get(CHECKPOINT_CONF, None):
-        sc.setCheckpointDir(df.sparkSession.conf.get(CHECKPOINT_CONF))
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.json import with_click, with_page_event
 from eventide.functions.numeric import MONEY, exact_price, round_money
 from eventide.functions.timefmt import bucket_end, clock_label, is_datable, local_day
-from eventide.session import run_folder
+from eventide.session import rocksdb_state, run_folder
 from eventide.sources.appended import append_batch, earlier_batches, read_batches
 from eventide.sources.keyed import KeyedTable
 from eventide.sources.topics import OFFSET_KEY, first_delivery
@@ -223,7 +223,8 @@ def click_fraud_job(records: DataFrame, counts_table: str, bans_table: str, chec
         bans.upsert(batch.where(F.col("kind") == "ban").select("uid", "day", "aid", *found_by), batch_id)
         batch.unpersist()
 
-    return _start(click_fraud_stream(clicks, threshold, redelivered), checkpoint, write, "append", available_now)
+    with rocksdb_state(spark):
+        return _start(click_fraud_stream(clicks, threshold, redelivered), checkpoint, write, "append", available_now)
 
 
 def review_job(finished: DataFrame, reviews: DataFrame, sink: str, checkpoint: str, timeout_ms: int = 5000,
@@ -241,7 +242,8 @@ def review_job(finished: DataFrame, reviews: DataFrame, sink: str, checkpoint: s
     w = (decided.writeStream.format("parquet").outputMode("append").option("path", sink)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with rocksdb_state(finished.sparkSession):
+        return w.start()
 
 
 def blacklist_stream(spark: SparkSession, root: str) -> DataFrame:
