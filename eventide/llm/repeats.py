@@ -83,7 +83,7 @@ def strips_of(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def find_strips(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for frame in batches:
-        out = []
+        ids, columns = [], []
         for doc, text in zip(frame["id"], frame["text"]):
             data = as_bytes(text)
             if len(data) < length:
@@ -91,10 +91,12 @@ def find_strips(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
             anchor, first, last, gram = strips_of(data, length)
             whole = [xxhash.xxh3_64_intdigest(data[a:b + length], p - a)
                      for p, a, b in zip(anchor.tolist(), first.tolist(), last.tolist())]
-            out.append(pd.DataFrame({"id": doc, "anchor": anchor, "first": first, "last": last, "gram": gram,
-                                     "strip": np.array(whole, dtype=np.uint64).view(np.int64)}))
-        if out:
-            yield pd.concat(out)
+            ids.append((doc, len(anchor)))
+            columns.append((anchor, first, last, gram, np.array(whole, dtype=np.uint64).view(np.int64)))
+        if ids:
+            owner = [doc for doc, n in ids for _ in range(n)]
+            yield pd.DataFrame({"id": owner} | dict(zip(("anchor", "first", "last", "gram", "strip"),
+                                                        (np.concatenate(c) for c in zip(*columns)))))
 
 
 def sorted_with_common(words: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,10 +197,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         lambda batches: find_strips(batches, length),
         f"id {kind}, anchor long, first long, last long, gram long, strip long"), "strips")
 
-    shared = strips.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    # Stored between the joins, so that each can split a gram or a strip that is very common.
+    # Stored before and between the joins, so that each can split a gram or a strip that is very common.
+    shared = stored(strips.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "shared-grams")
     strips = stored(strips.join(shared, "gram", "left_semi"), "shared-strips")
-    copies = strips.groupBy("gram", "strip").agg(F.count(F.lit(1)).alias("copies"))
+    copies = stored(strips.groupBy("gram", "strip").agg(F.count(F.lit(1)).alias("copies")), "copies")
     told = stored(strips.join(copies, ["gram", "strip"]), "counted-strips")
     whole = told.where("copies > 1").select("id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     # Of equal strips one is compared with the others, so that each of these meets them.
