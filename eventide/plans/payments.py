@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.numeric import MONEY, exact_price, round_money
-from eventide.functions.timefmt import MS_PER_DAY, UTC_PLUS_8_MS, local_day
+from eventide.functions.timefmt import UTC_PLUS_8_MS, local_day
 from eventide.operators.reduce import MergeableAggregate
 from eventide.session import materialize
 from eventide.sources.tables import read_table
@@ -52,39 +52,56 @@ def sql_union_all(spark: SparkSession, root: str, view: str = "category_payments
     return spark.sql(SQL_UNION_ALL.format(view=view))
 
 
+DAY_LEVELS = 18  # 2 ** 17 seconds are more than a day
+# The spans of 1, 2, 4, ... seconds, each starting at a multiple of its length, that make up start .. stop - 1.
+SPANS = f"""
+filter(flatten(transform(sequence(0, {DAY_LEVELS - 1}), level -> transform(
+    array(named_struct('level', level, 'low', shiftright(start + shiftleft(1L, level) - 1, level),
+                       'high', shiftright(stop, level))),
+    s -> array(if(s.low < s.high AND s.low % 2 = 1, named_struct('level', level, 'span', s.low), null),
+               if(s.low < s.high AND s.high % 2 = 1, named_struct('level', level, 'span', s.high - 1), null)))[0])),
+    s -> s IS NOT NULL)
+"""
+
+
 def leaderboard(payments: DataFrame, k: int = 3, offset_ms: int = UTC_PLUS_8_MS) -> DataFrame:
     """At the end of every second with payments: the day's running total and its top ``k`` categories.
 
-    Totals reset at local midnight. Every category seen so far that day is
-    ranked at every tick, not only those paid in the last second: per-second
-    sums are accumulated per (day, category), spread over the day's ticks and
-    carried forward, then ranked per tick (``row_number() <= k`` is cut per
-    task before the shuffle).
+    Totals reset at local midnight, and every category seen so far that day is
+    ranked at every tick. A category's total stands from one of its payments to
+    the next. That stretch is cut into spans of 1, 2, 4, ... seconds, each span
+    keeps its ``k`` largest totals, and a tick ranks what the spans around it
+    kept. So rows grow with payments, not with seconds times categories.
     """
     sec = F.floor(F.unix_micros("paid_at") / F.lit(1_000_000))
-    day_no = F.floor((sec * 1000 + F.lit(offset_ms)) / F.lit(MS_PER_DAY))
-    # Per-second sums are bounded by seconds x categories; they feed three
-    # branches, so they are computed once.
+    local = sec + F.lit(offset_ms // 1000)
+    # One row per second and category; it feeds the totals and the ranking, so it is computed once.
     per_sec = materialize(counted_payments(payments)
-                          .groupBy(day_no.alias("day_no"), sec.alias("sec"), "category")
+                          .groupBy(F.floor(local / 86_400).alias("day_no"), F.pmod(local, F.lit(86_400)).alias("start"),
+                                   "category")
                           .agg(F.sum(exact_price(F.col("price"))).alias("amount")))
-    by_cat = Window.partitionBy("day_no", "category").orderBy("sec")
-    running = per_sec.withColumn("cum", F.sum("amount").over(by_cat.rowsBetween(Window.unboundedPreceding, 0)))
-    ticks = per_sec.select("day_no", "sec").distinct()
-    categories = per_sec.select("day_no", "category").distinct()
-    grid = ticks.join(categories, "day_no").join(running.select("day_no", "category", "sec", "cum"),
-                                                 ["day_no", "category", "sec"], "left")
-    carried = (grid.withColumn("cum", F.last("cum", ignorenulls=True).over(
-        by_cat.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("cum").isNotNull())
-        .withColumn("category_total", round_money(F.col("cum"))))
-    per_tick = Window.partitionBy("day_no", "sec")
-    ranked = (carried.withColumn("total", round_money(F.sum("category_total").over(per_tick)))
-              .withColumn("rank", F.row_number().over(
-                  per_tick.orderBy(F.col("category_total").desc(), F.col("category")))))
-    return ranked.where(F.col("rank") <= k).select(
-        F.timestamp_seconds(F.col("sec") + 1).alias("tick_time"),
-        local_day(F.col("sec") * 1000, offset_ms).alias("day"),
+    by_category = Window.partitionBy("day_no", "category").orderBy("start")
+    standing = per_sec.withColumns({
+        "category_total": round_money(F.sum("amount").over(by_category.rowsBetween(Window.unboundedPreceding, 0))),
+        "stop": F.coalesce(F.lead("start").over(by_category), F.lit(86_400).cast("long"))})
+    change = F.col("category_total") - F.coalesce(F.lag("category_total").over(by_category), F.lit(0))
+    ticks = (standing.withColumn("change", change).groupBy("day_no", "start").agg(F.sum("change").alias("change"))
+             .withColumn("total", F.sum("change").over(
+                 Window.partitionBy("day_no").orderBy("start").rowsBetween(Window.unboundedPreceding, 0))))
+
+    largest_first = [F.col("category_total").desc(), F.col("category")]
+    spans = standing.select("day_no", "category", "category_total", F.explode(F.expr(SPANS)).alias("s")).select(
+        "day_no", "s.level", "s.span", "category", "category_total")
+    in_span = Window.partitionBy("day_no", "level", "span").orderBy(*largest_first)
+    leaders = spans.withColumn("place", F.row_number().over(in_span)).where(F.col("place") <= k).drop("place")
+    around = ticks.select("day_no", "start", "total", F.explode(F.expr(f"sequence(0, {DAY_LEVELS - 1})")).alias("level")) \
+        .withColumn("span", F.expr("shiftright(start, level)"))
+    at_tick = Window.partitionBy("day_no", "start").orderBy(*largest_first)
+    ranked = (around.join(leaders, ["day_no", "level", "span"]).withColumn("rank", F.row_number().over(at_tick))
+              .where(F.col("rank") <= k))
+    second = F.col("day_no") * 86_400 + F.col("start") - F.lit(offset_ms // 1000)
+    return ranked.select(
+        F.timestamp_seconds(second + 1).alias("tick_time"), local_day(second * 1000, offset_ms).alias("day"),
         F.col("total").cast(MONEY).alias("total"), F.col("rank").cast("int").alias("rank"), "category",
         F.col("category_total").cast(MONEY).alias("category_total"))
 
