@@ -128,20 +128,24 @@ def process_groups(df: DataFrame, keys: Sequence[str], order: str,
     apply = (lambda pdf: fn(pdf)) if whole_batches else (lambda pdf: _apply_sorted(pdf, keys, order, fn))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        carry: list[pd.DataFrame] = []  # pieces of the group that has not ended
         for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if not len(pdf):
                 continue
+            if carry:
+                ends = pd.concat([carry[-1][keys].iloc[-1:], pdf[keys].iloc[[0, -1]]], ignore_index=True)
+                if _same_key(ends, ends.iloc[[0, 0, 0]].reset_index(drop=True)).all():
+                    carry.append(pdf)
+                    continue
+                pdf = pd.concat([*carry, pdf], ignore_index=True)
             k = pdf[keys]
             last = k.iloc[[-1] * len(k)].set_index(k.index)
             tail = _same_key(k, last)
-            carry, ready = pdf[tail], pdf[~tail]
+            carry, ready = [pdf[tail]], pdf[~tail]
             if len(ready):
                 yield apply(ready)
-        if carry is not None and len(carry):
-            yield apply(carry)
+        if carry:
+            yield apply(pd.concat(carry, ignore_index=True))
 
     return df.repartition(*keys).sortWithinPartitions(*keys, order).mapInPandas(run, schema)
 

@@ -27,16 +27,16 @@ def first_completions(finished: DataFrame) -> DataFrame:
 def auto_review(finished: DataFrame, reviews: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """``user_id, order_id, completed_ms, outcome, decided_ms`` for every order.
 
-    Both joins are on ``order_id``; the orders side is already partitioned by
-    it, and reviews are reduced to (order_id, review_ms) before the shuffle.
+    One join and one aggregate, both on ``order_id``: the orders are already
+    partitioned by it, and reviews are reduced to (order_id, review_ms) before
+    the shuffle.
     """
     orders = first_completions(finished)
     timed = reviews.where(F.col("review_ms").isNotNull()).select("order_id", "review_ms")
-    in_time = (orders.join(timed, "order_id")
-               .where((F.col("review_ms") >= F.col("completed_ms"))
-                      & (F.col("review_ms") <= F.col("completed_ms") + F.lit(timeout_ms)))
-               .groupBy("order_id").agg(F.min("review_ms").alias("reviewed_ms")))
-    decided = orders.join(in_time, "order_id", "left")
+    in_time = F.col("review_ms").between(F.col("completed_ms"), F.col("completed_ms") + F.lit(timeout_ms))
+    decided = (orders.join(timed, "order_id", "left").groupBy("order_id")
+               .agg(F.first("user_id").alias("user_id"), F.first("completed_ms").alias("completed_ms"),
+                    F.min(F.when(in_time, F.col("review_ms"))).alias("reviewed_ms")))
     return decided.select(
         "user_id", "order_id", "completed_ms",
         F.when(F.col("reviewed_ms").isNotNull(), F.lit("reviewed")).otherwise(F.lit("auto_reviewed")).alias("outcome"),

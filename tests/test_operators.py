@@ -284,3 +284,19 @@ def test_mergeable_aggregate_with_early_flushes(spark):
     counts = {f"c{j}": sum(1 for i in range(200) if i % 7 == j) for j in range(7)}
     assert got == {c: (Decimal("0.005") * n).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
                    for c, n in counts.items()}
+
+
+def test_grouped_function_gets_a_group_that_spans_many_batches_whole(spark):
+    from pyspark.sql import types as T
+
+    from eventide.operators.reduce import process_groups
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        rows = spark.range(500).selectExpr("if(id < 437, null, id % 3) AS k", "id AS v")
+        schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+        got = process_groups(rows, ["k"], "v", lambda g: g.iloc[:1].assign(n=len(g))[["k", "n"]].astype("Int64"), schema)
+        assert sorted((str(r.k), r.n) for r in got.collect()) == [("0", 21), ("1", 21), ("2", 21), ("None", 437)]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
