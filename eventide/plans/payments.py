@@ -53,15 +53,20 @@ def sql_union_all(spark: SparkSession, root: str, view: str = "category_payments
 
 
 DAY_LEVELS = 18  # 2 ** 17 seconds are more than a day
-# The spans of 1, 2, 4, ... seconds, each starting at a multiple of its length, that make up start .. stop - 1.
-SPANS = f"""
-filter(flatten(transform(sequence(0, {DAY_LEVELS - 1}), level -> transform(
-    array(named_struct('level', level, 'low', shiftright(start + shiftleft(1L, level) - 1, level),
-                       'high', shiftright(stop, level))),
-    s -> array(if(s.low < s.high AND s.low % 2 = 1, named_struct('level', level, 'span', s.low), null),
-               if(s.low < s.high AND s.high % 2 = 1, named_struct('level', level, 'span', s.high - 1), null)))[0])),
-    s -> s IS NOT NULL)
-"""
+
+
+def spans_of(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each span of their seconds ``start`` to ``stop`` - 1, as ``level`` and ``span``.
+
+    Spans are 1, 2, 4, ... seconds long, start at a multiple of their length, and
+    the fewest that make up the stretch are taken, two of a length at most.
+    """
+    cut = (rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DAY_LEVELS - 1))))
+           .withColumns({"low": F.expr("shiftright(start + shiftleft(1L, level) - 1, level)"),
+                         "high": F.expr("shiftright(stop, level)")}).where("low < high"))
+    return (cut.withColumn("span", F.explode(F.array(F.when(F.col("low") % 2 == 1, F.col("low")),
+                                                     F.when(F.col("high") % 2 == 1, F.col("high") - 1))))
+            .where("span IS NOT NULL").drop("low", "high"))
 
 
 def leaderboard(payments: DataFrame, k: int = 3, offset_ms: int = UTC_PLUS_8_MS) -> DataFrame:
@@ -90,8 +95,7 @@ def leaderboard(payments: DataFrame, k: int = 3, offset_ms: int = UTC_PLUS_8_MS)
                  Window.partitionBy("day_no").orderBy("start").rowsBetween(Window.unboundedPreceding, 0))))
 
     largest_first = [F.col("category_total").desc(), F.col("category")]
-    spans = standing.select("day_no", "category", "category_total", F.explode(F.expr(SPANS)).alias("s")).select(
-        "day_no", "s.level", "s.span", "category", "category_total")
+    spans = spans_of(standing.select("day_no", "start", "stop", "category", "category_total")).drop("start", "stop")
     in_span = Window.partitionBy("day_no", "level", "span").orderBy(*largest_first)
     leaders = spans.withColumn("place", F.row_number().over(in_span)).where(F.col("place") <= k).drop("place")
     around = ticks.select("day_no", "start", "total", F.explode(F.expr(f"sequence(0, {DAY_LEVELS - 1})")).alias("level")) \
