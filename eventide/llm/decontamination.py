@@ -8,6 +8,10 @@ then fit: wherever the benchmark repeats a value, the document has to repeat
 the value that stands in its place, and different values have to stay
 different.
 
+Windows of the plain words, in lower case, are searched beside the templates.
+Verbatim copies are therefore found whatever the case of their letters and
+whatever stands before a name, and also where values outnumber words.
+
 Everything runs in DataFrame functions. Only windows that match travel on; the
 texts of documents are read again only where a match has placeholders.
 """
@@ -38,7 +42,9 @@ transform(words, w -> xxhash64(CASE
     WHEN ascii(w) BETWEEN 48 AND 57 THEN '<number>'
     ELSE lower(w) END))
 """
-IS_SLOT = f"(startswith(w, '{NAME}') OR startswith(w, '{UNIT}') OR ascii(w) BETWEEN 48 AND 57)"
+PLAIN = f"transform(words, w -> xxhash64(lower(ltrim('{NAME}{UNIT}', w))))"
+IS_NUMBER = "ascii(w) BETWEEN 48 AND 57"
+IS_SLOT = f"(startswith(w, '{NAME}') OR startswith(w, '{UNIT}') OR {IS_NUMBER})"
 
 
 def marked_words(text: Column, units: Sequence[str] = UNITS) -> Column:
@@ -52,9 +58,10 @@ def marked_words(text: Column, units: Sequence[str] = UNITS) -> Column:
 
 
 def windows(lengths: Sequence[int]) -> Column:
-    """Hashes of all runs of ``lengths`` template words, as ``array<struct<at, words, hash>>``."""
+    """All runs of ``lengths`` words, as ``array<struct<at, words, hash, plain>>`` with the hashes of both readings."""
     runs = [f"""transform(if(size(template) >= {n}, sequence(1, size(template) - {n - 1}), array()),
-                          i -> named_struct('at', i, 'words', {n}, 'hash', xxhash64(slice(template, i, {n}))))"""
+                          i -> named_struct('at', i, 'words', {n}, 'hash', xxhash64(slice(template, i, {n})),
+                                            'plain', xxhash64(slice(plain, i, {n}))))"""
             for n in lengths]
     return F.expr(runs[0] if len(runs) == 1 else f"concat({', '.join(runs)})")
 
@@ -64,34 +71,46 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Benchmark items found in documents: ``<id_col>, <item_col>, windows, first_word, last_word, slots``.
 
-    One row for each place where at least ``min_windows`` windows of an item (or
-    all, if it has fewer) follow each other as in the item. ``slots`` is the
-    number of different values that stand for placeholders. An item that is
-    shorter than a window is one window itself; items of fewer than five words
-    are no evidence and are not searched, nor are windows in which placeholders
-    outnumber words. Null and empty texts contain nothing and are found nowhere.
-    Documents without a match have no row. Ids are unique and not null; other
-    columns are not read.
+    One row for each place where windows of an item follow each other as in the
+    item: at least ``min_windows`` of them, or all that can be searched if these
+    are fewer. Windows match word for word, or as templates unless placeholders
+    outnumber words in them. ``slots`` is the number of different values that
+    stand for placeholders. An item that is shorter than a window is one window
+    itself; items of fewer than five words and windows of numbers alone are no
+    evidence and are not searched. Null and empty texts contain nothing and are
+    found nowhere. Documents without a match have no row. Ids are unique and not
+    null; other columns are not read.
     """
     items = benchmark.select(F.col(item_col).alias("item"), marked_words(F.col(item_text_col)).alias("words")) \
-        .withColumn("template", F.expr(TEMPLATE)).where(F.size("words") >= SHORTEST_ITEM)
+        .withColumn("template", F.expr(TEMPLATE)).withColumn("plain", F.expr(PLAIN)).where(F.size("words") >= SHORTEST_ITEM)
     items = materialize(items)
     lengths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(window_words))).distinct().collect())
     if not lengths:
         lengths = [window_words]
-    wanted = (items.withColumn("window", F.explode(windows(lengths)))
-              .where(F.col("window.words") == F.least(F.size("words"), F.lit(window_words)))
-              .withColumn("values", F.expr(f"filter(slice(words, window.at, window.words), w -> {IS_SLOT})"))
-              .where(2 * F.size("values") <= F.col("window.words"))
-              .select("item", F.col("window.at").alias("item_at"), F.col("window.words").alias("n"),
-                      F.col("window.hash").alias("hash"), "values",
-                      F.least(F.lit(min_windows), F.size("words") - F.col("window.words") + 1).alias("needed")))
+    runs = (items.withColumn("window", F.explode(windows(lengths)))
+            .where(F.col("window.words") == F.least(F.size("words"), F.lit(window_words)))
+            .withColumn("words", F.expr("slice(words, window.at, window.words)"))
+            .where(F.expr(f"exists(words, w -> NOT {IS_NUMBER})"))
+            .withColumn("values", F.expr(f"filter(words, w -> {IS_SLOT})"))
+            .select("item", "window", "values", (2 * F.size("values") <= F.col("window.words")).alias("open")))
+    least = runs.groupBy("item").agg(F.least(F.lit(min_windows), F.count(F.lit(1))).alias("needed"))
+    # A window with placeholders has two rows: word for word, without values, and as a template.
+    none = F.array().cast("array<string>")
+    wanted = (runs.join(least, "item").withColumn("as", F.explode(
+        F.when(F.col("open") & (F.size("values") > 0), F.array(
+            F.struct(F.col("window.plain").alias("hash"), none.alias("values")),
+            F.struct(F.col("window.hash").alias("hash"), "values")))
+        .otherwise(F.array(F.struct(F.col("window.plain").alias("hash"), none.alias("values"))))))
+        .select("item", F.col("window.at").alias("item_at"), F.col("window.words").alias("n"), "as.hash", "as.values",
+                "needed"))
     wanted, small_wanted, _ = settled(wanted)
 
-    templates = docs.select(F.col(id_col).alias("doc"), marked_words(F.col(text_col)).alias("words")) \
-        .select("doc", F.expr(TEMPLATE).alias("template"))
-    found = (templates.select("doc", F.explode(windows(lengths)).alias("w"))
-             .select("doc", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
+    read = docs.select(F.col(id_col).alias("doc"), marked_words(F.col(text_col)).alias("words")) \
+        .select("doc", F.expr(TEMPLATE).alias("template"), F.expr(PLAIN).alias("plain"))
+    found = (read.select("doc", F.explode(windows(lengths)).alias("w"))
+             .select("doc", F.col("w.at").alias("at"), F.explode(
+                 F.when(F.col("w.hash") == F.col("w.plain"), F.array("w.hash")).otherwise(F.array("w.hash", "w.plain")))
+                 .alias("hash"))
              .join(small_wanted, "hash").drop("hash"))
     found = materialize(found.withColumn("shift", F.col("at") - F.col("item_at")))
 
@@ -110,12 +129,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
         fits = (pairs.groupBy(*place).agg(F.count(F.lit(1)).alias("slots"), F.countDistinct("a").alias("a"),
                                           F.countDistinct("b").alias("b"))
                 .select(*place, "slots", ((F.col("slots") == F.col("a")) & (F.col("slots") == F.col("b"))).alias("fits")))
+    def matched(which: Column) -> Column:
+        return F.size(F.collect_set(F.when(which, F.col("item_at"))))
+
     places = found.groupBy(*place).agg(
-        F.count(F.lit(1)).alias("windows"), F.min("needed").alias("needed"), F.min("at").alias("first_word"),
-        F.max(F.col("at") + F.col("n") - 1).alias("last_word")).where("windows >= needed")
+        matched(F.lit(True)).alias("windows"), matched(F.size("values") == 0).alias("verbatim"),
+        F.min("needed").alias("needed"),
+        F.min("at").alias("first_word"), F.max(F.col("at") + F.col("n") - 1).alias("last_word"))
+    places = places.where("windows >= needed")
     if n_owners:
-        places = places.join(fits, place, "left").where(F.coalesce("fits", F.lit(True)))
+        places = places.join(fits, place, "left").where(
+            F.coalesce("fits", F.lit(True)) | (F.col("verbatim") >= F.col("needed")))
     else:
         places = places.withColumn("slots", F.lit(0).cast("long"))
-    return places.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "windows", "first_word",
+    return places.select(F.col("doc").alias(id_col), F.col("item").alias(item_col),
+                         F.col("windows").cast("long").alias("windows"), "first_word",
                          "last_word", F.coalesce("slots", F.lit(0)).alias("slots"))

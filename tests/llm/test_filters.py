@@ -116,3 +116,15 @@ def test_leaks_of_empty_tables(spark, benchmark):
     docs = spark.createDataFrame(LEAKS, "doc_id long, text string")
     assert decontamination.contaminated(docs.where("false"), benchmark).count() == 0
     assert decontamination.contaminated(docs, benchmark.where("false")).count() == 0
+
+
+def test_verbatim_copies_with_many_values_or_unmarked_names(spark):
+    # Made-up questions; in 1 and 2 most windows have more values than words.
+    items = [(1, "What is 12 plus 7 minus 3 times 4 ?"), (2, "Add 3 4 5 6 7 8 9 and then 2 to get the sum of all that"),
+             (3, "What is the capital of France?"), (4, "Did the old king of Spain ever meet Maria Lopez there?")]
+    docs = [(i, f"Question: {t} Answer: yes") for i, t in items]
+    docs += [(13, items[2][1].upper()), (14, items[3][1].lower()), (24, items[3][1].replace(" ", "\n")),
+             (33, "What is the capital of it all")]
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (13, 3), (14, 4), (24, 4)]
