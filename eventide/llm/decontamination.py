@@ -93,7 +93,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
             .where(F.expr(f"exists(words, w -> NOT {IS_NUMBER})"))
             .withColumn("values", F.expr(f"filter(words, w -> {IS_SLOT})"))
             .select("item", "window", "values", (2 * F.size("values") <= F.col("window.words")).alias("open")))
-    least = runs.groupBy("item").agg(F.least(F.lit(min_windows), F.count(F.lit(1))).alias("needed"))
+    least = runs.groupBy("item").agg(F.least(F.lit(min_windows), F.count(F.lit(1))).alias("needed"),
+                                     F.least(F.lit(min_windows), F.count_if("open")).alias("needed_open"))
     # A window with placeholders has two rows: word for word, without values, and as a template.
     none = F.array().cast("array<string>")
     wanted = (runs.join(least, "item").withColumn("as", F.explode(
@@ -102,7 +103,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
             F.struct(F.col("window.hash").alias("hash"), "values")))
         .otherwise(F.array(F.struct(F.col("window.plain").alias("hash"), none.alias("values"))))))
         .select("item", F.col("window.at").alias("item_at"), F.col("window.words").alias("n"), "as.hash", "as.values",
-                "needed"))
+                "open", "needed", "needed_open"))
     wanted, small_wanted, _ = settled(wanted)
 
     read = docs.select(F.col(id_col).alias("doc"), marked_words(F.col(text_col)).alias("words")) \
@@ -134,9 +135,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
 
     places = found.groupBy(*place).agg(
         matched(F.lit(True)).alias("windows"), matched(F.size("values") == 0).alias("verbatim"),
-        F.min("needed").alias("needed"),
+        matched(F.col("open")).alias("open"), F.min("needed").alias("needed"), F.min("needed_open").alias("needed_open"),
         F.min("at").alias("first_word"), F.max(F.col("at") + F.col("n") - 1).alias("last_word"))
-    places = places.where("windows >= needed")
+    likely = (F.col("windows") >= F.col("needed")) | ((F.col("open") > 0) & (F.col("open") >= F.col("needed_open")))
+    places = places.where(likely)
     if n_owners:
         places = places.join(fits, place, "left").where(
             F.coalesce("fits", F.lit(True)) | (F.col("verbatim") >= F.col("needed")))

@@ -124,7 +124,7 @@ def test_verbatim_copies_with_many_values_or_unmarked_names(spark):
              (3, "What is the capital of France?"), (4, "Did the old king of Spain ever meet Maria Lopez there?")]
     docs = [(i, f"Question: {t} Answer: yes") for i, t in items]
     docs += [(13, items[2][1].upper()), (14, items[3][1].lower()), (24, items[3][1].replace(" ", "\n")),
-             (33, "What is the capital of it all")]
+             (32, "Add 5 1 2 8 6 3 7 and then 4 to get the sum of all that"), (33, "What is the capital of it all")]
     found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
                                          spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (13, 3), (14, 4), (24, 4)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (13, 3), (14, 4), (24, 4), (32, 2)]
