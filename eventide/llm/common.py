@@ -29,6 +29,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a number of its own for each in ``_row``; stored, so that every reader sees the same numbers."""
+    return stored(rows.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 class IdList:
     """A set of whole-number ids as 64-bit words, one bit for each id.
 

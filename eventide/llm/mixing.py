@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import settled, word_count
+from eventide.llm.common import numbered, settled, word_count
 from eventide.session import materialize
 
 FAN_IN = 64
@@ -131,9 +131,19 @@ def mix_sources(docs: DataFrame, seed: int = 29, id_col: str = "doc_id", text_co
 
 def take_mix(docs: DataFrame, seed: int = 29, id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source") -> DataFrame:
-    """The rows of the mix: each document of ``docs`` as often as ``mix_sources`` takes it, all columns kept."""
-    copies = mix_sources(docs, seed, id_col, text_col, source_col).where("copies > 0").select(
-        F.col(id_col).alias("_mix_id"), F.col("copies").alias("_mix_copies"))
-    joined = docs.join(copies, F.col(id_col) == F.col("_mix_id"))
+    """The rows of the mix: each row of ``docs`` as often as ``mix_sources`` takes it, all columns kept.
+
+    Rows whose id is null or repeated are documents of their own.
+    """
+    rows = numbered(docs)
+    _, repeated, _ = settled(rows.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_mix_repeated"))
+                             .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_mix_repeated"))
+    # Unique ids alone decide the draw, so it does not depend on how the rows are stored.
+    own = F.when(F.col(id_col).isNull() | F.col("_mix_repeated").isNotNull(), F.col("_row"))
+    rows = rows.join(repeated, F.col(id_col) == F.col("_mix_repeated"), "left").withColumn(
+        "_mix_key", F.struct(F.col(id_col).alias("id"), own.alias("row"))).drop("_mix_repeated", "_row")
+    copies = mix_sources(rows, seed, "_mix_key", text_col, source_col).where("copies > 0").select(
+        F.col("_mix_key").alias("_mix_id"), F.col("copies").alias("_mix_copies"))
+    joined = rows.join(copies, F.col("_mix_key") == F.col("_mix_id"))
     return (joined.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
-            .drop("_mix_id", "_mix_copies", "_mix_copy"))
+            .drop("_mix_key", "_mix_id", "_mix_copies", "_mix_copy"))

@@ -81,6 +81,19 @@ def test_mix_takes_whole_rows(docs):
     assert mixing.take_mix(docs).columns == docs.columns
 
 
+def test_mix_of_null_and_repeated_ids(docs):
+    ids = F.when(F.col("Shard") % 4 == 0, F.lit(None)).when(F.col("Shard") % 4 == 1, 7).otherwise(F.col("doc_id"))
+    rows = docs.withColumn("doc_id", ids.cast("long"))
+    sizes, taken = Counter(), Counter()
+    for r in rows.collect():
+        sizes[r.source] += len((r.text or "").split())
+    mixed = mixing.take_mix(rows).collect()
+    for r in mixed:
+        taken[r.source] += len((r.text or "").split())
+    assert max(Counter(r.Shard for r in mixed).values()) <= 3
+    assert all(abs(taken[s] - words) <= 12 for s, words in filled(sizes).items())
+
+
 def test_mix_of_nothing(docs):
     assert mixing.mix_sources(docs.where("false")).count() == 0
     assert mixing.take_mix(docs.where("text is null")).count() == 0

@@ -43,3 +43,16 @@ def test_stages(spark, scratch):
     rows = corpus.collect()
     assert {r.doc_id for r in rows} <= kept and len({(r.shard, r.slot) for r in rows}) == len(rows)
     assert all(r.text == texts[r.doc_id] for r in rows)
+
+
+def test_null_and_repeated_ids(spark, scratch):
+    rng = random.Random(13)
+    a, b, c, d, item = (sentence(rng, 60) for _ in range(5))
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, a), (None, a), (5, b), (5, b), (None, c), (5, c), (None, d + " " + item), (5, item + " " + d + " " + d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    left = [tuple(r) for r in docs.collect()]
+    assert len(left) == 5 and set(left) == {rows[0], rows[2], rows[5], rows[6], rows[7]}
+    docs = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert {tuple(r) for r in docs.collect()} == {rows[0], rows[2], rows[5]}
