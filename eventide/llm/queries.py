@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, embeddings, language, mixing, passages, quality, repeats, sharding, simhash, toxicity
+from eventide.llm import (alignment, decontamination, embeddings, language, licenses, mixing, passages, quality, repeats,
+                          sharding, simhash, toxicity)
 from eventide.llm.common import byte_length
 from eventide.sources.tables import read_table
 
@@ -81,3 +84,29 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share near-duplicate passages of 50 words or more, and where these stand."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of the license notices in every document, and how often settled phrases stand there."""
+    found = licenses.find_notices(read_table(spark, root, "documents"))
+    phrases, starts = F.filter("notices", lambda n: n.phrase), F.transform(F.col("phrases"), lambda n: n.start)
+
+    def labels(notices: str) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(notices, lambda n: n.label))))
+
+    return found.withColumn("phrases", phrases).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("phrases").alias("base_labels"), labels("notices").alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n.share)), F.lit(0.0)).alias("score"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies cover every document; ``tokenizers`` is the folder of their files.
+
+    The folder is that of the environment variable ``TOKENIZER_DIR`` by default.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", "rb") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
+        found = alignment.align_corpus(read_table(spark, root, "documents"), a.read(), b.read(), digest=True)
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
