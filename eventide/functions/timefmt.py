@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 UTC_PLUS_8_MS = 8 * 3_600_000
-# Epoch milliseconds of the years 1970 to 9999; jobs over days and windows leave other times out of both.
-FIRST_MS, LAST_MS = 0, 253_402_300_799_999
+# Epoch milliseconds of the years 1 to 9999, which a DATE can hold; other times have no day and are in no window.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -26,12 +26,12 @@ def epoch_us(ts: Column) -> Column:
 
 
 def is_datable(ms: Column) -> Column:
-    """Whether an epoch-ms instant lies in the years 1970 to 9999."""
+    """Whether an epoch-ms instant lies in the years 1 to 9999."""
     return ms.between(FIRST_MS, LAST_MS)
 
 
 def local_date(ms: Column, offset_ms: int = UTC_PLUS_8_MS) -> Column:
-    """DATE of an epoch-ms instant at a fixed UTC offset; null outside the years 1970 to 9999."""
+    """DATE of an epoch-ms instant at a fixed UTC offset; null outside the years 1 to 9999."""
     day = F.floor((F.when(is_datable(ms), ms) + F.lit(offset_ms)) / F.lit(MS_PER_DAY))
     return F.date_from_unix_date(day.cast("int"))
 

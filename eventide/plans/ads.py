@@ -213,11 +213,11 @@ def kafka_source(spark: SparkSession, root: str) -> DataFrame:
 def clicks_against_yesterday(clicks: DataFrame) -> DataFrame:
     """Clicks per ad and clock hour next to those of the same hour a day earlier, 0 where there are none.
 
-    Only hours with a click of any ad appear. Clicks are counted before they are
-    set against the next day, so each click is shuffled once.
+    Only hours with a click of any ad appear, from 1970 on. Clicks are counted before
+    they are set against the next day, so each click is shuffled once.
     """
     hour = floor_to(F.col("click_ms"), HOUR_MS)
-    counts = (clicks.where(is_datable(F.col("click_ms"))).groupBy(hour.alias("hour"), "aid")
+    counts = (clicks.where(is_datable(F.col("click_ms")) & (F.col("click_ms") >= 0)).groupBy(hour.alias("hour"), "aid")
               .agg(F.count(F.lit(1)).alias("n")))
     both = counts.select(F.explode(F.array(
         F.struct("hour", "aid", F.col("n").alias("clicks"), F.lit(0).cast("long").alias("clicks_yesterday")),

@@ -89,11 +89,16 @@ def traffic_by_second(views: DataFrame) -> DataFrame:
     timed = timed.withColumn("day", local_day(F.col("second") * 1000))
     arrivals = (timed.groupBy("day", "user_id").agg(F.min("second").alias("second"))
                 .groupBy("day", "second").agg(F.count(F.lit(1)).alias("new")))
-    since_midnight = Window.partitionBy("day").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
-    return (timed.groupBy("day", "second").agg(F.count(F.lit(1)).alias("views")).join(arrivals, ["day", "second"], "left")
-            .select(F.timestamp_seconds(F.col("second") + 1).alias("tick_time"), "day",
-                    F.sum("views").over(since_midnight).alias("pv"),
-                    F.sum(F.coalesce("new", F.lit(0))).over(since_midnight).alias("uv")))
+    return since_midnight(timed.groupBy("second").agg(F.count(F.lit(1)).alias("views")).join(
+        arrivals.select("second", "new"), "second", "left"))
+
+
+def since_midnight(seconds: DataFrame) -> DataFrame:
+    """``tick_time, day, pv, uv`` at the end of each ``second`` from its ``views`` and ``new`` visitors (null: none)."""
+    so_far = Window.partitionBy("day").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    return seconds.withColumn("day", local_day(F.col("second") * 1000)).select(
+        F.timestamp_seconds(F.col("second") + 1).alias("tick_time"), "day", F.sum("views").over(so_far).alias("pv"),
+        F.sum(F.coalesce("new", F.lit(0))).over(so_far).alias("uv"))
 
 
 def site_traffic_live(spark: SparkSession, root: str) -> DataFrame:

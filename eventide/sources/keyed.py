@@ -7,8 +7,9 @@ replayed batch (after a restart, or a duplicated delivery) writes the same
 absolute values again and changes nothing; files of an attempt that died
 before committing stay in Spark's hidden temporary folder and are never read.
 Every ``merge_every`` batches the table is merged into a new snapshot beside the
-log, and readers open the newest snapshot and the batches after it. Nothing is
-overwritten or deleted.
+log, and readers open the newest snapshot and the batches after it. No file is
+overwritten or deleted. A key whose latest row is marked in the column
+``deleted`` is left out; snapshots keep the mark, so a deletion outlasts them.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from eventide.sources.versioned import committed_batches, newest_committed
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: str | None = None,
-                 merge_every: int = 50):
+                 merge_every: int = 50, deleted: str | None = None):
         self.spark, self.path, self.keys, self.order = spark, path.rstrip("/"), list(keys), order
-        self.merge_every = merge_every
+        self.merge_every, self.deleted = merge_every, deleted
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Write one batch of absolute updates."""
@@ -55,9 +56,19 @@ class KeyedTable:
         best = F.max_by(F.struct(BATCH, *value_cols), rank).alias("_v")
         return rows.groupBy(*self.keys).agg(best).select(*self.keys, "_v.*")
 
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(self.deleted)).drop(self.deleted) if self.deleted else rows
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The table as the batches before ``batch_id`` left it, or None while it is empty."""
+        try:
+            return self._present(self._latest(batch_id - 1).drop(BATCH))
+        except FileNotFoundError:
+            return None
+
     def read(self) -> DataFrame:
         """The table: per key, the update of the latest batch (ties broken by ``order``)."""
-        out = self._latest().drop(BATCH)
+        out = self._present(self._latest().drop(BATCH))
         return out.drop(self.order) if self.order and self.order not in self.keys else out
 
 

@@ -21,9 +21,11 @@ from eventide.functions.json import with_click, with_page_event
 from eventide.functions.numeric import MONEY, exact_price, round_money
 from eventide.functions.timefmt import bucket_end, clock_label, is_datable, local_day
 from eventide.session import rocksdb_state, run_folder
-from eventide.sources.appended import append_batch, earlier_batches, read_batches
+from eventide.sources.appended import append_batch, read_batches
 from eventide.sources.keyed import KeyedTable
-from eventide.sources.topics import OFFSET_KEY, first_delivery
+from eventide.sources.offsets import SeenOffsets
+from eventide.sources.topics import OFFSET_KEY
+from eventide.streaming.clicks import ClickScreen, screened
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("topic", T.StringType()),
@@ -84,23 +86,18 @@ def quarantine_stream(records: DataFrame, quarantine: str, checkpoint: str, rede
     """Click records that are not a valid click, appended with their reason, once per offset.
 
     Of ``redelivered`` copies the one with the least ``seq`` decides. The offsets
-    of earlier batches are kept in a table beside the checkpoint.
+    of earlier batches are kept as intervals beside the checkpoint.
     """
     columns = [*OFFSET_KEY, "value", "reason"]
-    seen = f"{checkpoint}-offsets"
+    seen = SeenOffsets(records.sparkSession, f"{checkpoint}-offsets")
 
     def park(batch: DataFrame, batch_id: int) -> None:
-        if redelivered:
-            batch = first_delivery(batch, columns)
-            before = earlier_batches(batch.sparkSession, seen, batch_id)
-            if before is not None:
-                batch = batch.join(before.select(*OFFSET_KEY), list(OFFSET_KEY), "left_anti")
-            batch = batch.persist()
-            append_batch(batch.select(*OFFSET_KEY), seen, batch_id)
-        append_batch(batch.where(F.col("reason").isNotNull()).select(*columns), quarantine, batch_id)
-        batch.unpersist()
+        rows = seen.first_copies(batch, batch_id) if redelivered else batch
+        append_batch(rows.where(F.col("reason").isNotNull()).select(*columns), quarantine, batch_id)
+        rows.unpersist()
 
-    return _start(with_click(records), checkpoint, park, "append", available_now)
+    order = ["seq"] if "seq" in records.columns else []
+    return _start(with_click(records).select(*order, *columns), checkpoint, park, "append", available_now)
 
 
 def page_filter_stream(records: DataFrame, output: str, quarantine: str, checkpoint: str,
@@ -185,46 +182,34 @@ def leaderboard_stream(payments: DataFrame, totals: str, board: str, checkpoint:
 
 def land_topic_stream(records: DataFrame, sink: str, checkpoint: str, redelivered: bool = False,
                       available_now: bool = False) -> StreamingQuery:
-    """Land a topic into a Parquet folder, every record's value as text, once per offset.
+    """Land a topic into a folder, every record's value as text, once per offset (``read_batches`` gives the rows).
 
     Positions come from the checkpoint on restart (never from consumer-group
-    offsets), and the file sink commits each batch once.
+    offsets). Offsets read so far are kept as intervals beside it, so a copy of
+    any age is left out.
     """
-    landed = first_deliveries(records, redelivered).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "value")
-    w = (landed.writeStream.format("parquet").outputMode("append").option("path", sink)
-         .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    seen = SeenOffsets(records.sparkSession, f"{checkpoint}-offsets")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = seen.first_copies(batch, batch_id) if redelivered else batch
+        append_batch(rows.select(*OFFSET_KEY, "kafka_ts", "value"), sink, batch_id)
+        rows.unpersist()
+
+    return _start(records, checkpoint, land, "append", available_now)
 
 
 def click_fraud_job(records: DataFrame, counts_table: str, bans_table: str, checkpoint: str, threshold: int = 60,
-                    redelivered: bool = False, available_now: bool = False) -> StreamingQuery:
-    """Frozen daily click counts per user and ad, and the blacklist, kept in keyed state.
+                    redelivered: bool = False, available_now: bool = False, passed: str | None = None) -> StreamingQuery:
+    """Frozen daily click counts per user and ad, the blacklist, and the clicks that pass it.
 
     Every micro-batch upserts the new absolute counts by (day, uid, aid) and the
-    new bans by uid; a banned user's later clicks change nothing. A ban names the
-    click that caused it by ``ban_seq``, or by partition and offset where the
-    records have no ``seq``.
+    new bans by uid; a banned user's later clicks change nothing and are not
+    appended to ``passed``. A ban names the click that caused it by ``ban_seq``,
+    or by partition and offset where the records have no ``seq``.
     """
-    from eventide.streaming.state import click_fraud_stream
-
-    # Of redelivered copies the first in arrival order counts, so the processor itself leaves out the others.
-    clicks = with_click(records).where(F.col("reason").isNull()).withColumn("day", local_day(F.col("click_ms")))
-    spark = records.sparkSession
-    counts = KeyedTable(spark, counts_table, ["day", "uid", "aid"])
-    bans = KeyedTable(spark, bans_table, ["uid"])
-
-    found_by = ["ban_seq"] if "seq" in records.columns else ["ban_partition", "ban_offset"]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        counts.upsert(batch.where(F.col("kind") == "count").select("day", "uid", "aid", "count"), batch_id)
-        bans.upsert(batch.where(F.col("kind") == "ban").select("uid", "day", "aid", *found_by), batch_id)
-        batch.unpersist()
-
-    with rocksdb_state(spark):
-        return _start(click_fraud_stream(clicks, threshold, redelivered), checkpoint, write, "append", available_now)
+    screen = ClickScreen(records.sparkSession, counts_table, bans_table,
+                         f"{checkpoint}-offsets" if redelivered else None, passed, threshold)
+    return _start(screened(records), checkpoint, screen, "append", available_now)
 
 
 def review_job(finished: DataFrame, reviews: DataFrame, sink: str, checkpoint: str, timeout_ms: int = 5000,
@@ -254,6 +239,14 @@ def blacklist_stream(spark: SparkSession, root: str) -> DataFrame:
     return KeyedTable(spark, f"{work}/bans", ["uid"]).read()
 
 
+def blacklist_anti_join(spark: SparkSession, root: str) -> DataFrame:
+    """The landed click topic streamed past the growing blacklist: clicks of users not banned before them."""
+    work = run_folder(spark, "passed")
+    click_fraud_job(topic_replay(spark, f"{root}/ad_click_feed.*"), f"{work}/counts", f"{work}/bans", f"{work}/checkpoint",
+                    redelivered=True, available_now=True, passed=f"{work}/clicks").awaitTermination()
+    return read_batches(spark, f"{work}/clicks").select("seq", "uid", "aid", "province", "city")
+
+
 def ad_click_quarantine_stream(spark: SparkSession, root: str) -> DataFrame:
     """Invalid click records with their reason, appended while the landed click topic streams in."""
     work = run_folder(spark, "quarantine")

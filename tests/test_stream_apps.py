@@ -87,7 +87,7 @@ def test_topic_landing_keeps_one_row_per_offset_across_restarts(spark, scratch):
     for _ in range(2):
         land_topic_stream(topic_replay(spark, f"{scratch}/feed"), f"{scratch}/landed", f"{scratch}/ck",
                           redelivered=True, available_now=True).awaitTermination()
-    got = spark.read.parquet(f"{scratch}/landed")
+    got = read_batches(spark, f"{scratch}/landed").drop("batch_id")
     assert sorted(map(repr, got.collect())) == sorted(map(repr, land_topic(feed).collect()))
 
 
