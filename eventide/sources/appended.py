@@ -8,6 +8,7 @@ attempts hold the same rows, and readers take one of them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,13 @@ def read_batches(spark: SparkSession, folder: str, file_format: str = "parquet")
     return log.join(taken, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
-def earlier_batches(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    """Rows of batches before ``before``, or None while nothing has been written.
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` opens, or None while nothing has been written.
 
     Any other failure to read is raised, so lost storage is never taken for a fresh start.
     """
     try:
-        return read_batches(spark, folder).where(F.col(BATCH) < before)
+        return read()
     except AnalysisException as e:
         if (e.getCondition() or "").split(".")[0] in NOTHING_YET:
             return None

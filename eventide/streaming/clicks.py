@@ -7,15 +7,19 @@ them, so running it again gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.json import with_click
 from eventide.functions.timefmt import local_day
-from eventide.sources.appended import NOTHING_YET, append_batch
+from eventide.plans.ads import latest_windows, sliding_click_counts
+from eventide.sources.appended import append_batch, if_written
 from eventide.sources.keyed import KeyedTable
 from eventide.sources.offsets import SeenOffsets
+from eventide.sources.versioned import newest_committed
 
 GROUP = ["day", "uid", "aid"]
 
@@ -26,12 +30,7 @@ def add_to_blacklist(users: DataFrame, blacklist: str) -> None:
 
 
 def added_by_hand(spark: SparkSession, blacklist: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{blacklist}-added")
-    except AnalysisException as e:
-        if (e.getCondition() or "").split(".")[0] in NOTHING_YET:
-            return None
-        raise
+    return if_written(lambda: spark.read.parquet(f"{blacklist}-added"))
 
 
 class ClickScreen:
@@ -97,3 +96,32 @@ class ClickScreen:
 def screened(records: DataFrame) -> DataFrame:
     """Topic records with their decoded click; the raw text is dropped."""
     return with_click(records).drop("value", "topic", "landed_at")
+
+
+def newest_windows_stream(records: DataFrame, out: str, checkpoint: str, n: int = 24, available_now: bool = False) -> StreamingQuery:
+    """Keep the ``n`` newest one-minute click windows, sliding every 10 seconds, with their clicks.
+
+    Each batch adds its clicks to the windows that the batch before it left and
+    keeps the newest ``n``. A window that has dropped out is older than all that
+    are kept, so it never comes back, and a late click still counts in those.
+    ``newest_windows`` reads them.
+    """
+    seen = SeenOffsets(records.sparkSession, f"{checkpoint}-offsets")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        rows = seen.first_copies(batch, batch_id)
+        windows = sliding_click_counts(rows.where(F.col("reason").isNull()))
+        before = newest_windows(batch.sparkSession, out, batch_id)
+        if before is not None:
+            windows = windows.unionByName(before).groupBy("window_start", "window_end").agg(F.sum("clicks").alias("clicks"))
+        latest_windows(windows, n).coalesce(1).write.parquet(f"{out}/{batch_id:018d}-{uuid.uuid4().hex}")
+        rows.unpersist()
+
+    writer = screened(records).writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def newest_windows(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The windows that ``newest_windows_stream`` holds now, or held before a batch."""
+    newest = newest_committed(spark, out, None if before is None else f"{before:018d}")
+    return spark.read.parquet(newest) if newest else None

@@ -13,7 +13,7 @@ from eventide.plans import ads, orders, pages, sensors
 from eventide.sources.appended import read_batches
 from eventide.sources.keyed import KeyedTable
 from eventide.sources.offsets import SeenOffsets
-from eventide.streaming import clicks, totals
+from eventide.streaming import clicks, lateness, totals
 from eventide.streaming.apps import click_fraud_job
 
 NOON = dt.datetime(2026, 11, 1, 4)
@@ -220,3 +220,29 @@ def test_lines_exactly_one_gap_apart_share_a_session(spark, scratch):
         stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination())
     got = read_batches(spark, f"{scratch}/out").where("sensor_id = '1'")
     assert rows_of(got.select("total", "lines")) == [(3, 2), (4, 1)]
+
+
+def test_every_firing_of_windows_that_stay_open(spark, scratch):
+    rng = random.Random(3)
+    rows = [(i, f"o{i}", rng.choice([1, 1, 2, None]), rng.choice([None, 1, 5]), 1_000_000 + i * 150 - rng.choice([0, 0, 2000, 7000, 9000, 15000]))
+            for i in range(400)]
+    schema = "seq long, order_id string, user_id int, money int, create_ms long"
+    landing = Landing(spark, f"{scratch}/in", schema)
+    in_two_runs(landing, [rows[:90], rows[90:200], rows[200:210], rows[210:]], lambda stream: lateness.late_window_stream(
+        stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination())
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/tables/money_orders.parquet")
+    want = orders.allowed_lateness(spark, f"{scratch}/tables")
+    assert want.agg(F.max("firing")).first()[0] > 3
+    assert rows_of(lateness.read_firings(spark, f"{scratch}/out")) == rows_of(want)
+
+
+def test_only_the_newest_windows_are_kept(spark, scratch):
+    rng = random.Random(4)
+    rows = [(i, 0, i, NOON, click(5_000_000 + i * 2000 - rng.choice([0, 30_000, 300_000]), "u")) for i in range(200)]
+    landing = Landing(spark, f"{scratch}/in", CLICKS)
+    files = [rows[:3], rows[3:100], rows[100:150] + [(500, *rows[99][1:])], rows[150:]]
+    in_two_runs(landing, files, lambda stream: clicks.newest_windows_stream(
+        stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination())
+    want = ads.latest_windows(ads.sliding_click_counts(ads.valid_clicks(spark.createDataFrame(rows, CLICKS))))
+    assert want.count() == 24
+    assert rows_of(clicks.newest_windows(spark, f"{scratch}/out")) == rows_of(want)
