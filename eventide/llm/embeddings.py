@@ -2,10 +2,12 @@
 
 Vectors of one label lie in inverted lists, one for each coarse centroid. What
 is left of a vector beyond its centroid is coded by the nearest codeword in each
-of several subspaces. A vector visits the lists of the centroids nearest to it,
-estimates its distance to the members from tables of codeword distances, and
-computes exact cosines for those that may be near enough. The estimate allows
-for the coding error of the member, so it never rejects a near vector.
+of several subspaces. A vector visits every list that can hold a near one: the
+members of a list lie on its side of the plane between two centroids, so a list
+is left out only where that plane is too far away. It estimates its distance to
+the members from tables of codeword distances, and computes exact cosines for
+those that may be near enough. The estimate allows for the coding error of the
+member, so it never rejects a near vector, and no link is missed.
 
 Equal vectors are searched once and counted as often as they occur. Long lists
 are cut into blocks of members and of visitors, each pair of blocks a task's
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import settled
@@ -27,7 +29,7 @@ from eventide.session import materialize
 MIN_COSINE = 0.93
 SAMPLE_VECTORS = 16384
 MOST_LISTS = 512
-PROBES = 12
+ROUNDING = 1e-6
 SUBSPACES = 8
 CODEWORDS = 64
 BLOCK = 4096
@@ -60,8 +62,14 @@ class Quantiser:
         self.parts = np.array_split(np.arange(x.shape[1]), min(SUBSPACES, x.shape[1]))
         self.words = [cluster(rest[:, p], CODEWORDS, rng, 8) for p in self.parts]
 
-    def nearest_lists(self, x: np.ndarray, probes: int) -> np.ndarray:
-        return np.argsort(squared_distances(x, self.centers), axis=1, kind="stable")[:, :probes]
+    def lists_within(self, x: np.ndarray, radius: float) -> list[np.ndarray]:
+        """For every row the nearest list, then all lists before it in number that can have a member within ``radius``."""
+        away = squared_distances(x, self.centers)
+        home = away.argmin(1)
+        beyond = away - away[np.arange(len(x)), home][:, None]
+        apart = np.sqrt(squared_distances(self.centers, self.centers))[home]
+        near = beyond <= 2 * apart * radius + ROUNDING
+        return [np.append(h, np.flatnonzero(row[:h])).astype("int32") for h, row in zip(home, near)]
 
     def codes(self, x: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codeword of each subspace and the length of what the code misses."""
@@ -83,34 +91,43 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def fit_quantiser(classes: DataFrame, n: int, seed: int) -> Quantiser:
-    """Fit on at most ``SAMPLE_VECTORS`` vectors, chosen by a seeded hash, in one task."""
-    lists = int(min(MOST_LISTS, max(8, n ** 0.5)))
-    sample = classes.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(SAMPLE_VECTORS).select(
-        "id", "vector", F.lit("embeddings").alias("model"))
+def fit_quantisers(classes: DataFrame, seed: int) -> dict[int, Quantiser]:
+    """A quantiser for each length of vectors, fitted on at most ``SAMPLE_VECTORS`` chosen by a seeded hash, in one task."""
+    by_hash = Window.partitionBy("n").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
+    _, totals, _ = settled(classes.groupBy(F.size("vector").alias("n")).agg(F.count(F.lit(1)).alias("total")))
+    sample = (classes.select("id", "vector", F.size("vector").alias("n"))
+              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= SAMPLE_VECTORS).join(totals, "n"))
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         from pyspark import cloudpickle
-        return pd.DataFrame({"model": [cloudpickle.dumps(
-            Quantiser(unit_rows(frame.sort_values("id")["vector"]), lists, seed))]})
+        lists = int(min(MOST_LISTS, max(8, frame["total"].iloc[0] ** 0.5)))
+        model = Quantiser(unit_rows(frame.sort_values("id")["vector"]), lists, seed)
+        return pd.DataFrame({"n": [frame["n"].iloc[0]], "model": [cloudpickle.dumps(model)]})
 
     from pyspark import cloudpickle
-    return cloudpickle.loads(bytes(sample.groupBy("model").applyInPandas(fit, "model binary").first()[0]))
+    return {row.n: cloudpickle.loads(bytes(row.model))
+            for row in sample.groupBy("n").applyInPandas(fit, "n int, model binary").collect()}
 
 
-def link_vectors(classes: DataFrame, quantiser: Quantiser, min_cosine: float, probes: int) -> DataFrame:
+def link_vectors(classes: DataFrame, quantisers: dict[int, Quantiser], min_cosine: float) -> DataFrame:
     """``id, links, other`` from each block that finds links of ``classes`` (``id, label, vector, copies``).
 
     ``links`` adds up to the number of vectors linked to one of the class;
-    ``other`` is a smaller id connected with it, or null.
+    ``other`` is a smaller id connected with it, or null. Vectors of one label
+    have one length.
     """
     radius = (2 - 2 * min_cosine) ** 0.5 + 1e-9
 
     @F.pandas_udf("array<int>")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(quantiser.nearest_lists(unit_rows(vectors), probes).astype("int32")))
-
-    placed = materialize(classes.withColumn("lists", nearest("vector")))
+    def near_lists(vectors: pd.Series) -> pd.Series:
+        out = pd.Series(None, index=vectors.index, dtype=object)
+        for n, same in vectors.groupby(vectors.map(len)):
+            for start in range(0, len(same), BLOCK):
+                part = same.iloc[start:start + BLOCK]
+                out.loc[part.index] = pd.Series(quantisers[n].lists_within(unit_rows(part), radius), index=part.index)
+        return out
+
+    placed = materialize(classes.withColumn("lists", near_lists("vector")))
     visits = placed.select("*", F.explode("lists").alias("cell"))
     at_home = F.col("lists")[0] == F.col("cell")
     sizes = visits.groupBy("label", "cell").agg(
@@ -123,9 +140,9 @@ def link_vectors(classes: DataFrame, quantiser: Quantiser, min_cosine: float, pr
         mine = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.col(f"{others}_blocks") - 1))
         return rows.join(sizes, ["label", "cell"]).select(
-            "label", "cell", mine.alias(own), every.alias(others), "id", "vector", "copies", "lists",
-            F.lit(member).alias("is_member")).select(
-            "label", "cell", "member", "visitor", "id", "vector", "copies", "lists", "is_member")
+            "label", "cell", mine.alias(own), every.alias(others), "id", "vector", "copies",
+            (F.col("lists")[0] == F.col("cell")).alias("at_home"), F.lit(member).alias("is_member")).select(
+            "label", "cell", "member", "visitor", "id", "vector", "copies", "at_home", "is_member")
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         members, visitors = frame[frame["is_member"]], frame[~frame["is_member"]]
@@ -133,21 +150,20 @@ def link_vectors(classes: DataFrame, quantiser: Quantiser, min_cosine: float, pr
             return pd.DataFrame({"id": [], "links": [], "other": []})
         cell = int(frame["cell"].iloc[0])
         x, x_ids, x_copies = unit_rows(members["vector"]), members["id"].to_numpy(), members["copies"].to_numpy()
-        x_lists = np.stack(members["lists"].to_list())
+        quantiser = quantisers[x.shape[1]]
         codes, missed = quantiser.codes(x, np.full(len(x), cell))
         out = []
         for start in range(0, len(visitors), CHUNK):
             part = visitors.iloc[start:start + CHUNK]
             v, v_ids, v_copies = unit_rows(part["vector"]), part["id"].to_numpy(), part["copies"].to_numpy()
-            v_home = np.array([row[0] for row in part["lists"]])
+            v_at_home = part["at_home"].to_numpy(dtype=bool)
             maybe = quantiser.estimates(v, cell, codes) <= radius + missed[None] + 1e-6
             rows, cols = np.flatnonzero(maybe.any(1)), np.flatnonzero(maybe.any(0))
             near = maybe[np.ix_(rows, cols)] & (v[rows] @ x[cols].T >= min_cosine)
             i, j = np.nonzero(near)
             i, j = rows[i], cols[j]
-            # Two vectors that visit each other's list meet twice; the smaller id counts the link.
-            mutual = (x_lists[j] == v_home[i][:, None]).any(1)
-            once = np.where(mutual, v_ids[i] < x_ids[j], v_ids[i] != x_ids[j])
+            # Only lists of lower number are visited, so two vectors meet twice only in the list that both are in.
+            once = ~v_at_home[i] | (v_ids[i] < x_ids[j])
             i, j = i[once], j[once]
             if len(i):
                 ids, place = np.unique(np.concatenate([v_ids[i], x_ids[j]]), return_inverse=True)
@@ -162,16 +178,16 @@ def link_vectors(classes: DataFrame, quantiser: Quantiser, min_cosine: float, pr
     return blocks.groupBy("label", "cell", "member", "visitor").applyInPandas(search, "id long, links long, other long")
 
 
-def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, probes: int = PROBES, seed: int = 7,
+def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, seed: int = 7,
                            id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label") -> DataFrame:
     """``<id_col>, n_links, component_id, kept`` of every vector.
 
     Vectors of equal label are linked where their cosine is ``min_cosine`` or
     more. ``component_id`` is the smallest id that links reach. Without a label,
-    and if a vector is null, empty, zero, holds a null or a number that is not
-    finite, or has another length than most, it is linked with nothing. Ids are
-    whole numbers, unique and not null. An empty table gives an empty table;
+    and if a vector is null, empty, zero, or holds a null or a number that is not
+    finite, it is linked with nothing. Vectors are compared with others of their
+    length. Ids are whole numbers, unique and not null. An empty table gives an empty table;
     other columns are not read.
     """
     vector = F.col(vector_col).cast("array<double>")
@@ -179,21 +195,16 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, prob
              & F.coalesce(F.forall(vector, lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)), F.lit(False))
              & F.coalesce(F.exists(vector, lambda v: v != 0), F.lit(False)))
     usable = rows.where(sound).select(
-        F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"),
+        F.col(id_col).cast("long").alias("id"), F.concat_ws(" ", F.size(vector_col), F.col(label_col)).alias("label"),
         F.col(vector_col).alias("vector"))
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     alone = rows.select(F.col(id_col).cast("long").alias("id"))
-    if lengths is None:
-        return alone.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("vector") == lengths.n).withColumn(
+    usable = usable.withColumn(
         "same", F.struct("label", F.xxhash64("vector").alias("h"), F.xxhash64(F.lit(seed), "vector").alias("g")))
     classes = materialize(usable.groupBy("same").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"))
         .withColumn("label", F.col("same.label")))
 
-    quantiser = fit_quantiser(classes, classes.count(), seed)
-    found = materialize(link_vectors(classes.drop("same"), quantiser, min_cosine, probes))
+    found = materialize(link_vectors(classes.drop("same"), fit_quantisers(classes, seed), min_cosine))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("id != other").select(F.col("id").alias("a"), F.col("other").alias("b")))
     named = (classes.select("same", "id", "copies").join(counts, "id", "left")
