@@ -5,8 +5,9 @@ on average: a whole number for all of them and one more for some. The fraction
 is rounded document against document: of a pair, words are moved at random
 from one to the other until one of them is taken or left for good, and the
 other carries the residue on. The expected copies of every document stay as
-they were. The last residue of a source is rounded to the nearer side, so the
-words taken miss the target by half a document at most.
+they were. The last residue of a source is rounded to the nearer side. Where that
+leaves words missing or over, a few other documents of the source that together
+have about as many are taken once more or once less.
 
 Documents are paired within small buckets, the residues of the buckets within
 buckets of buckets, and so on up a tree, each level one shuffle of a
@@ -25,6 +26,8 @@ from eventide.session import materialize
 
 FAN_IN = 64
 MAX_COPIES = 3
+# Documents of each order of magnitude (power of two) that may correct a source's last residue.
+CORRECTORS = 64
 
 # Settles items[0] against items[1] and so on. The state holds the current residue (id, size, p)
 # and the settled items. ``up`` and ``down`` are the words that may move to or from the residue.
@@ -77,6 +80,44 @@ def source_targets(sizes: DataFrame, cap: float = MAX_COPIES) -> DataFrame:
             .drop("level", "weight"))
 
 
+def summing_to(docs: str, words: str, id_type: str) -> str:
+    """SQL for the ids of ``docs`` (longest first) that fit into ``words`` one after the other, and the words ``left``."""
+    return f"""aggregate({docs}, named_struct('left', {words}, 'ids', cast(array() AS array<{id_type}>)),
+        (a, x) -> if(x.size <= a.left, named_struct('left', a.left - x.size, 'ids', concat(a.ids, array(x.id))), a))"""
+
+
+def corrected(drawn: DataFrame) -> DataFrame:
+    """``drawn`` (``src, no_src, id, size, whole, extra, target``) with ``extra`` changed for a few documents,
+    so that every source comes as near to its target as its short documents allow.
+
+    Either documents make up the difference by themselves, or one goes beyond it
+    and others lead back. A source is represented by a few documents of each
+    size, never gathered.
+    """
+    source, id_type = ["src", "no_src"], drawn.schema["id"].dataType.simpleString()
+    _, missing, _ = settled(drawn.groupBy(*source).agg(
+        (F.first("target") - F.sum(F.col("size") * (F.col("whole") + F.col("extra")))).alias("missing")).where("abs(missing) >= 1"))
+    by_size = Window.partitionBy(*source, "extra", "magnitude").orderBy("size", "id")
+    doc = F.struct("size", "id")
+    helps = F.col("extra") == F.when(F.col("missing") > 0, 0).otherwise(1)
+    plans = (drawn.join(missing, source).where("size > 0").withColumn("magnitude", F.floor(F.log2("size")))
+             .withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= CORRECTORS)
+             .groupBy(*source, F.signum("missing").cast("int").alias("sign"), F.abs("missing").alias("gap"))
+             .agg(F.sort_array(F.collect_list(F.when(helps, doc)), asc=False).alias("towards"),
+                  F.sort_array(F.collect_list(F.when(~helps, doc)), asc=False).alias("back"))
+             .withColumn("beyond", F.expr("array_min(filter(towards, x -> x.size > gap))"))
+             .withColumn("direct", F.expr(summing_to("towards", "gap", id_type)))
+             .withColumn("return", F.expr(summing_to("back", "beyond.size - gap", id_type))))
+    chosen = plans.select(F.explode(F.expr("""
+        if(return.left < direct.left,
+           concat(array(named_struct('id', beyond.id, 'change', sign)),
+                  transform(return.ids, i -> named_struct('id', i, 'change', -sign))),
+           transform(direct.ids, i -> named_struct('id', i, 'change', sign)))""")).alias("c"))
+    _, chosen, _ = settled(chosen.select(F.col("c.id").alias("changed"), "c.change"))
+    return drawn.join(chosen, F.col("id") == F.col("changed"), "left").withColumn(
+        "extra", F.col("extra") + F.coalesce("change", F.lit(0))).select(*drawn.columns)
+
+
 def mix_sources(docs: DataFrame, seed: int = 29, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """How often the mix takes each document: ``<id_col>, size, source_size, target, copies``.
@@ -124,9 +165,11 @@ def mix_sources(docs: DataFrame, seed: int = 29, id_col: str = "doc_id", text_co
         (F.col("out.p") >= 0.5).cast("int").alias("extra")))
     settled_items.append(shared.where("size = 0").select(
         "src", "no_src", "id", F.lit(0.0).alias("size"), F.lit(0).alias("extra")))
-    return (reduce(DataFrame.unionByName, settled_items).join(small_targets, ["src", "no_src"])
-            .select(F.col("id").alias(id_col), F.col("size").cast("long").alias("size"), "source_size", "target",
-                    (F.floor(rate + 1e-12) + F.col("extra")).cast("int").alias("copies")))
+    drawn = (reduce(DataFrame.unionByName, settled_items).join(small_targets, ["src", "no_src"])
+             .select("src", "no_src", "id", "size", "source_size", "target", F.floor(rate + 1e-12).alias("whole"), "extra"))
+    return corrected(drawn).select(
+        F.col("id").alias(id_col), F.col("size").cast("long").alias("size"), "source_size", "target",
+        (F.col("whole") + F.col("extra")).cast("int").alias("copies"))
 
 
 def take_mix(docs: DataFrame, seed: int = 29, id_col: str = "doc_id", text_col: str = "text",

@@ -74,6 +74,18 @@ def test_mix_meets_the_targets(docs):
     assert {r.doc_id: r.copies for r in again} == {r.doc_id: r.copies for r in rows}
 
 
+def test_short_documents_correct_a_long_last_one(spark):
+    """Most words lie in a few long documents, so rounding one of them alone would miss the target widely."""
+    rows = [(i, " ".join(["w"] * (3000 + i if i % 9 == 0 else 1 + i * 5 % 60)), "abcd"[i % 4]) for i in range(400)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken, target = Counter(), {}
+    for r in mixed:
+        taken[rows[r.doc_id][2]] += r.size * r.copies
+        target[rows[r.doc_id][2]] = r.target
+    assert len(mixed) == 400 and all(0 <= r.copies <= 3 for r in mixed)
+    assert all(abs(taken[s] - target[s]) <= target[s] / 100 for s in target)
+
+
 def test_mix_takes_whole_rows(docs):
     copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect()}
     taken = Counter(r.doc_id for r in mixing.take_mix(docs).collect())
