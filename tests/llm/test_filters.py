@@ -128,3 +128,35 @@ def test_verbatim_copies_with_many_values_or_unmarked_names(spark):
     found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
                                          spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (13, 3), (14, 4), (24, 4), (32, 2)]
+
+
+def test_common_openings_are_no_leaks(spark):
+    # Made-up questions that share an opening of ten words; each ends in words of its own.
+    opening = "Which of the following statements about the old world is"
+    ends = [" ".join(f"{a}{'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}" for a in ("true", "for", "kings", "and", "rivers"))
+            for i in range(40)]
+    long = " ".join(f"{'abcdefghij'[i // 10]}{'klmnopqrst'[i % 10]}word" for i in range(60))
+    items = [(i, f"{opening} {e}") for i, e in enumerate(ends)]
+    items += [(50, f"{opening} {ends[7]}")]
+    items += [(100 + i, f"{long} {e}") for i, e in enumerate(ends)]  # one passage, many questions
+    docs = [(i, f"{opening} my cat number {'abcdefghij'[i % 10]} and nobody else") for i in range(200)]
+    docs += [(1000 + i, f"He asks: {opening} {e}, or so") for i, e in enumerate(ends)]
+    docs += [(2000, long), (2001, " ".join(long.split()[:20]))]
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1000 + i, i) for i in range(40)] + [(2000, 100)]
+    assert all(r.windows == 8 for r in found if r.doc_id < 2000)
+
+
+def test_items_that_differ_in_values_or_stand_in_others(spark):
+    # Made-up questions: 0-29 differ in their numbers, 30 stands whole in 31-39.
+    items = [(i, f"A farmer has {i + 2} cows and buys {3 * i + 40} more cows before the winter comes so how many are there")
+             for i in range(30)]
+    items += [(30, "What is the highest hill of this small country")]
+    items += [(31 + i, f"What is the highest hill of this small country {w} or is there none at all")
+              for i, w in enumerate("ash birch cedar elm fir larch maple oak pine".split())]
+    docs = [(1, "A farmer has 777 cows and buys 888 more cows before the winter comes so how many are there"),
+            (2, items[12][1]), (3, "Well: what is the highest hill of this small country?"), (4, items[35][1])]
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 0), (2, 0), (2, 12), (3, 30), (4, 30), (4, 35)]
