@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.json import with_page_event
 from eventide.functions.timefmt import local_day
 from eventide.operators.layout import spread_small_input
+from eventide.operators.scan import prefix_scan
 from eventide.sources.tables import read_table
 from eventide.sources.topics import distinct_offsets
 
@@ -101,10 +102,54 @@ def since_midnight(seconds: DataFrame) -> DataFrame:
         F.sum(F.coalesce("new", F.lit(0))).over(so_far).alias("uv"))
 
 
+def timed_events(feed: DataFrame) -> DataFrame:
+    """Page events with integer user and page ids, one per offset, with ``kafka_ts`` and ``status`` as given."""
+    feed = spread_small_input(feed.select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
+    events = distinct_offsets(with_page_event(feed), ["kafka_partition", "kafka_offset", "kafka_ts", "user_id", "page_id",
+                                                      "status", "is_object"])
+    return events.where(F.col("is_object") & F.col("user_id").isNotNull() & F.col("page_id").isNotNull()).drop("is_object")
+
+
+def page_views(feed: DataFrame) -> DataFrame:
+    """``user_id, kafka_ts`` of every view, whatever its status."""
+    return timed_events(feed).select("user_id", "kafka_ts")
+
+
 def site_traffic_live(spark: SparkSession, root: str) -> DataFrame:
     """The site's views and visitors of the day so far, second by second."""
-    feed = spread_small_input(read_table(spark, root, FEED).select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
-    events = distinct_offsets(with_page_event(feed),
-                              ["kafka_partition", "kafka_offset", "kafka_ts", "user_id", "page_id", "is_object"])
-    views = events.where(F.col("is_object") & F.col("user_id").isNotNull() & F.col("page_id").isNotNull())
-    return traffic_by_second(views.select("user_id", F.col("kafka_ts").alias("viewed_at")))
+    return traffic_by_second(page_views(read_table(spark, root, FEED)).withColumnRenamed("kafka_ts", "viewed_at"))
+
+
+HOUR_US = 3_600_000_000
+
+
+def outages(events: DataFrame, min_failures: int = 2, bucket_us: int = HOUR_US) -> DataFrame:
+    """Runs of at least ``min_failures`` failures of a page without a success between them.
+
+    ``events`` has ``kafka_partition, kafka_offset, kafka_ts, user_id, page_id,
+    status``; other values of ``status`` than ``success`` and ``fail`` are left
+    out. A run is known by the number of the page's successes before it, a running
+    count that splits a busy page by time. The success that follows ends the run;
+    without one it still lasts and ``recovered_at`` is null.
+    """
+    timed = (events.where(F.col("status").isin("success", "fail"))
+             .select("*", F.unix_micros("kafka_ts").alias("at"), (F.col("status") == "fail").alias("failed")))
+    counted = prefix_scan(timed, "at", {"successes": ("sum", F.when(F.col("failed"), 0).otherwise(1).cast("long"))},
+                          keys=["page_id"], tiebreak=["kafka_partition", "kafka_offset"], bucket_width=bucket_us)
+    run = F.when(F.col("failed"), F.col("successes")).otherwise(F.col("successes") - 1)
+    failure = F.when(F.col("failed"), F.struct("at", "kafka_partition", "kafka_offset", "kafka_ts"))
+    # People are counted once per run before the runs are summed up.
+    people = counted.groupBy("page_id", run.alias("run"), F.when(F.col("failed"), F.col("user_id")).alias("user_id")).agg(
+        F.min(failure).alias("first"), F.count_if("failed").alias("failures"),
+        F.min(F.when(~F.col("failed"), F.col("kafka_ts"))).alias("recovered_at"))
+    runs = people.groupBy("page_id", "run").agg(
+        F.min("first").alias("first"), F.sum("failures").alias("failures"), F.count("user_id").alias("users"),
+        F.min("recovered_at").alias("recovered_at"))
+    return runs.where(F.col("failures") >= min_failures).select(
+        "first.kafka_partition", "first.kafka_offset", "page_id", F.col("first.kafka_ts").alias("started_at"), "failures",
+        "users", "recovered_at")
+
+
+def page_outages(spark: SparkSession, root: str, min_failures: int = 2) -> DataFrame:
+    """Pages that failed several times in a row, the people affected and when they recovered."""
+    return outages(timed_events(read_table(spark, root, FEED)), min_failures)

@@ -138,3 +138,45 @@ def daily_category_sums(payments: DataFrame, offset_ms: int = UTC_PLUS_8_MS) ->
 def udaf_window_aggregate(spark: SparkSession, root: str) -> DataFrame:
     """Sales per category and local day through a user-written mergeable aggregate."""
     return daily_category_sums(read_table(spark, root, FEED))
+
+
+FORECAST_DAYS = 14
+EXACT_BELOW = 1e15  # larger prices are summed as doubles
+
+
+def hourly_sales(payments: DataFrame) -> DataFrame:
+    """``hour`` (epoch hours), ``exact`` and ``rest`` of the sales, the prices that fit a decimal and the others."""
+    price = F.col("price")
+    fits = F.abs(price) < EXACT_BELOW
+    finite = price.isNotNull() & ~F.isnan(price) & (F.abs(price) < float("inf"))
+    return (payments.where(F.col("category").isNotNull() & finite)
+            .groupBy(F.floor(F.unix_seconds("paid_at") / 3600).alias("hour"))
+            .agg(F.sum(F.when(fits, price).cast("decimal(38,12)")).alias("exact"),
+                 F.sum(F.when(~fits, price)).alias("rest")))
+
+
+def forecast_by_hour(hourly: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """Sales of every hour after the first local day, beside what the days before let expect.
+
+    The forecast is the mean of the same hour on up to ``days`` days before. What
+    is learned are the sums in ``hourly``, which may come in parts and in any
+    order. Where the first payment came later in the day than an hour of the second
+    day, that hour is forecast as the mean of the first day.
+    """
+    sums = hourly.groupBy("hour").agg(
+        (F.coalesce(F.sum("exact").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("rest"), F.lit(0.0))).alias("sales"))
+    day = F.floor((F.col("hour") + 8) / 24)
+    bounds = sums.agg(F.min("hour").alias("first"), F.max(day).alias("last_day")).where("first IS NOT NULL")
+    hours = bounds.select("first", F.explode(F.sequence("first", F.col("last_day") * 24 + 15)).alias("hour"))
+    hours = (hours.join(sums, "hour", "left").withColumn("sales", F.coalesce("sales", F.lit(0.0)))
+             .withColumns({"day": day, "first_day": F.floor((F.col("first") + 8) / 24), "clock": F.pmod("hour", F.lit(24))}))
+    before = Window.partitionBy("clock").orderBy("hour").rowsBetween(-days, -1)
+    opening = F.avg(F.when(F.col("day") == F.col("first_day"), F.col("sales"))).over(
+        Window.partitionBy("first").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0))
+    return (hours.withColumn("forecast", F.coalesce(F.avg("sales").over(before), opening)).where("day > first_day")
+            .select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "sales", "forecast"))
+
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of every hour and their forecast from the days before."""
+    return forecast_by_hour(hourly_sales(read_table(spark, root, FEED)))
