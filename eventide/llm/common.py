@@ -52,6 +52,12 @@ class IdList:
         return (rows.withColumn("_word", F.expr(f"shiftright(`{id_col}`, 6)")).join(self.words, "_word")
                 .where(F.expr(f"shiftrightunsigned(_bits, cast(`{id_col}` & 63 AS int)) & 1 = 1")).select(*rows.columns))
 
+    def mark(self, rows: DataFrame, flag: str, id_col: str = "id") -> DataFrame:
+        """All rows, with ``flag`` true where the id is listed."""
+        listed = F.expr(f"shiftrightunsigned(_bits, cast(`{id_col}` & 63 AS int)) & 1 = 1")
+        return (rows.withColumn("_word", F.expr(f"shiftright(`{id_col}`, 6)")).join(self.words, "_word", "left")
+                .select(*rows.columns, F.coalesce(listed, F.lit(False)).alias(flag)))
+
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; null counts 0."""

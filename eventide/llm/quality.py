@@ -1,12 +1,14 @@
 """Quality of a text: its perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of characters. Characters
-fall into 32 classes (the letters a to z, and one class each for capitals,
-other letters, digits, white space, sentence marks and other signs), so there
-are 2^25 different 5-grams at most, however large the corpus. Counts over all
-trusted text are summed up by 5-gram; the finished table, a byte for each
-5-gram, is shipped to the tasks and joined there with the n-grams of every
-document.
+The model is an interpolated modified Kneser-Ney model of characters, of whatever
+script. One pass over all texts counts the 5-grams of all of them and of the
+trusted ones. Joins by n-gram then give each 5-gram the bits that its last
+character costs, so the model is spread over the cluster and grows with the
+corpus.
+
+The costs of the most frequent 5-grams, of which there is a fixed largest number,
+are shipped to the tasks that read the documents. All other 5-grams of a document
+are joined with their costs by n-gram, so no text is judged by a part of it.
 
 A document is kept if its perplexity is not above that of nearly all trusted
 texts of its language.
@@ -14,150 +16,205 @@ texts of its language.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import IdList, settled
+from eventide.llm.common import IdList, settled, stored
 from eventide.session import materialize
 
 ORDER = 5
-CLASS_BITS = 5
-CLASSES = 1 << CLASS_BITS
-STEPS_PER_BIT = 10
 QUANTILE = 0.99
 SLACK = 1.15
 DEVIATION = 2.0  # of the bits of single characters, for short texts
-CAPITAL, LETTER, DIGIT, SPACE, MARK, SIGN = range(26, 32)
+CHECKED = 5  # one trusted text of so many sets the thresholds and is not learned from
+PIECE = 1 << 21  # characters that a task counts at once
+HELD_GRAMS = 1_000_000  # different 5-grams that a task adds up before it sends them
+SHIPPED_BITS = 21  # the shipped table has 2^21 places
 
 
-def class_table() -> np.ndarray:
-    """Class of each code point below 0x3000; all above are counted as letters."""
-    def class_of(c: str) -> int:
-        if "a" <= c <= "z":
-            return ord(c) - ord("a")
-        if c.isspace():
-            return SPACE
-        if c.isalpha():
-            return CAPITAL if c.isupper() else LETTER
-        return DIGIT if c.isnumeric() else MARK if c in ".,;:?'\"()-" else SIGN
+def plain(text: Column) -> Column:
+    """All digits as 0 and line breaks and tabs as spaces, so that numbers and layout cost the same everywhere."""
+    return F.translate(text, "123456789\t\n\r", "000000000   ")
 
-    return np.array([class_of(chr(i)) for i in range(0x3000)] + [LETTER], dtype=np.uint32)
 
+def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of every run of five characters, and a 64-bit hash of each run."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    runs = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
+    mixed = np.zeros(len(runs), dtype=np.uint64)
+    for i in range(ORDER):
+        mixed = (mixed ^ runs[:, i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return runs, mixed * np.uint64(0xD6E8FEB86659FD93)
 
-def ngrams(text: str | None, classes: np.ndarray) -> np.ndarray:
-    """Number of the 5-gram that ends at each character; the text starts after white space."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), dtype=np.uint32)
-    run = np.concatenate([np.full(ORDER - 1, SPACE, dtype=np.uint32), classes[np.minimum(codes, len(classes) - 1)]])
-    out = run[ORDER - 1:].copy()
-    for back in range(1, ORDER):
-        out |= run[ORDER - 1 - back:len(run) - back] << np.uint32(CLASS_BITS * back)
-    return out
 
+def pieces(texts: pd.Series) -> Iterator[str]:
+    """The texts, each after four spaces, joined or cut to about ``PIECE`` characters; cuts lose no 5-gram."""
+    for text in texts:
+        text = " " * (ORDER - 1) + text
+        for start in range(0, len(text) - ORDER + 1, PIECE):
+            yield text[start:start + PIECE + ORDER - 1]
 
-def count_ngrams(texts: DataFrame, text_col: str) -> DataFrame:
-    """``ngram, n`` over all texts. Tasks add up what they have read before they send it."""
-    size = CLASSES ** ORDER
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, total = class_table(), np.zeros(size, dtype=np.uint32)
-        for frame in batches:
-            for text in frame["text"]:
-                found, n = np.unique(ngrams(text, classes), return_counts=True)
-                total[found] += n.astype(np.uint32)
-        seen = np.flatnonzero(total)
-        for start in range(0, len(seen), 100_000):
-            part = seen[start:start + 100_000]
-            yield pd.DataFrame({"ngram": part, "n": total[part].astype("int64")})
+def count_piece(parts: list[str]) -> dict[str, int]:
+    """How often each 5-gram stands in the parts."""
+    found = [windows(p) for p in parts]
+    _, first, n = np.unique(np.concatenate([mixed for _, mixed in found]), return_index=True, return_counts=True)
+    grams = np.concatenate([runs for runs, _ in found])[first].tobytes().decode("utf-32-le")
+    return dict(zip((grams[i:i + ORDER] for i in range(0, len(grams), ORDER)), n.tolist()))
 
-    return (texts.select(F.col(text_col).alias("text")).mapInPandas(count, "ngram long, n long")
-            .groupBy("ngram").agg(F.sum("n").alias("n")))
 
+def count_ngrams(texts: DataFrame) -> DataFrame:
+    """``gram, n, learned``: occurrences of each 5-gram in all texts and in those with ``learn``."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = {False: Counter(), True: Counter()}
 
-def kneser_ney(ngram: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Bits that each 5-gram's last character costs after the four before it, in steps of 1 / STEPS_PER_BIT.
+        def rows() -> Iterator[pd.DataFrame]:
+            for learn, found in counts.items():
+                if found:
+                    n = np.fromiter(found.values(), np.int64, len(found))
+                    yield pd.DataFrame({"gram": list(found), "n": n, "learned": n * learn})
+                    found.clear()
 
-    Lower orders count in how many different contexts an n-gram was seen. Each
-    order takes a discount from n-grams seen once, twice and more often, and
-    gives what it took to the next lower order.
+        for frame in batches:
+            for learn, group in frame.groupby("learn")["text"]:
+                parts, size = [], 0
+                for part in pieces(group):
+                    parts.append(part)
+                    size += len(part)
+                    if size >= PIECE:
+                        counts[bool(learn)].update(count_piece(parts))
+                        parts, size = [], 0
+                if parts:
+                    counts[bool(learn)].update(count_piece(parts))
+                if len(counts[bool(learn)]) > HELD_GRAMS:
+                    yield from rows()
+        yield from rows()
+
+    return (texts.where("text != ''").select("text", "learn").mapInPandas(count, "gram string, n long, learned long")
+            .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")))
+
+
+def discount(times: list[int]) -> Column:
+    """What is taken from an n-gram seen ``n`` times; ``times`` says how many were seen once to four times."""
+    share = times[0] / (times[0] + 2 * times[1]) if times[0] else 0.5
+    steps = [k - (k + 1) * share * times[k] / times[k - 1] if times[k - 1] else 0.5 * k for k in (1, 2, 3)]
+    once, twice, more = (min(max(s, 0.05), 0.95 * k) for k, s in enumerate(steps, 1))
+    return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+
+
+def chances(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """``gram, chance`` of the last character of each ``gram`` in ``wanted`` after those before it.
+
+    ``counts`` holds ``gram, n`` of the n-grams learned. Lower orders count in how
+    many different contexts an n-gram was seen. Each order takes a discount from
+    its n-grams and gives what it took to the next lower one; below the first,
+    all characters that occur are equally likely. Every join is by n-gram,
+    context or ending, which at most as many rows share as there are characters.
+    """
+    context, ending = F.substring("gram", 1, order - 1), F.substring("gram", 2, order - 1)
+    taken = discount(list(counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()))
+    contexts = counts.groupBy(context.alias("context")).agg(
+        F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left"))
+    rows = (wanted.join(counts.withColumn("own", F.col("n") - taken).drop("n"), "gram", "left")
+            .withColumn("context", context).join(contexts, "context", "left"))
+    if order == 1:
+        rows = rows.withColumn("lower", F.lit(1.0 / (wanted.count() + 1)))
+    else:
+        fewer = stored(counts.groupBy(ending.alias("gram")).agg(F.count(F.lit(1)).alias("n")), f"grams-{order - 1}")
+        lower = chances(wanted.select(ending.alias("gram")).distinct(), fewer, order - 1)
+        rows = rows.withColumn("ending", ending).join(lower.toDF("ending", "lower"), "ending")
+    return rows.select("gram", (F.coalesce(F.col("own") / F.col("total"), F.lit(0.0))
+                                + F.coalesce("left", F.lit(1.0)) * F.col("lower")).alias("chance"))
+
+
+def train(texts: DataFrame) -> DataFrame:
+    """``gram, n, bits`` of every 5-gram in ``texts`` (``text, learn``), learned from the rows with ``learn``."""
+    counts = stored(count_ngrams(texts), "grams")
+    learned = counts.where("learned > 0").select("gram", F.col("learned").alias("n"))
+    bits = chances(counts.select("gram"), learned).select("gram", (-F.log2("chance")).alias("bits"))
+    return stored(counts.select("gram", "n").join(bits, "gram"), "costs")
+
+
+def frequent(costs: DataFrame, bits: int = SHIPPED_BITS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and cost of the most frequent 5-grams, each at the place that its hash names.
+
+    At most half as many are taken as there are places. Of 5-grams with the same
+    place one is kept; the others are joined like rare ones.
     """
-    counts = {ORDER: (ngram, n.astype("float64"))}
-    for order in range(ORDER - 1, 0, -1):
-        found, contexts = np.unique(counts[order + 1][0] % CLASSES ** order, return_counts=True)
-        counts[order] = (found, contexts.astype("float64"))
-    chance = np.full(CLASSES, 1 / CLASSES, dtype="float32")
-    table = np.empty(CLASSES ** ORDER, dtype=np.uint8)
-    for order in range(1, ORDER + 1):
-        found, seen = counts[order]
-        times = [float((seen == k).sum()) for k in (1, 2, 3, 4)]
-        share = times[0] / (times[0] + 2 * times[1]) if times[0] else 0.5
-        steps = [k - (k + 1) * share * times[k] / times[k - 1] if times[k - 1] else 0.5 * k for k in (1, 2, 3)]
-        taken = np.clip(steps, 0.05, [0.95, 1.9, 2.85])[np.minimum(seen, 3).astype(int) - 1]
-        context, contexts = found // CLASSES, CLASSES ** (order - 1)
-        total = np.bincount(context, seen, contexts)
-        left = np.where(total > 0, np.bincount(context, taken, contexts) / np.maximum(total, 1), 1.0)
-        own = (seen - taken) / total[context]
-        # The lower order's chances hold after every first character: one part of the order for each.
-        parts, size = (CLASSES, CLASSES ** (order - 1)) if order > 1 else (1, CLASSES)
-        edges = np.searchsorted(found, np.arange(parts + 1) * size)
-        higher = []
-        for i in range(parts):
-            part = (chance.reshape(-1, CLASSES) * left.reshape(parts, -1)[i][:, None].astype("float32")).ravel()
-            inside = slice(edges[i], edges[i + 1])
-            part[found[inside] - i * size] += own[inside].astype("float32")
-            if order == ORDER:
-                bits = -np.log2(np.maximum(part, 1e-30)) * STEPS_PER_BIT
-                table[i * size:(i + 1) * size] = np.clip(np.rint(bits), 0, 255)
-            else:
-                higher.append(part)
-        if higher:
-            chance = np.concatenate(higher)
-    return table
-
-
-def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Model of all texts in ``trusted``; without any text all characters are equally likely."""
-    rows = count_ngrams(trusted, text_col).toPandas().sort_values("ngram")
-    return kneser_ney(rows["ngram"].to_numpy("int64"), rows["n"].to_numpy("int64"))
-
-
-def bits_per_character(model: np.ndarray, text: Column) -> Column:
-    """Mean bits per character over the whole text; null for null and empty texts."""
-    shipped = SparkSession.active().sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table, classes = shipped.value, class_table()
-        for texts in batches:
-            yield pd.Series([float(table[ngrams(t, classes)].mean()) / STEPS_PER_BIT if t else None for t in texts],
-                            dtype="float64")
-
-    return measure(text)
+    most, held = 1 << (bits - 1), costs.count()
+    if held > most:
+        least = costs.agg(F.percentile_approx("n", 1 - 0.9 * most / held, 10_000)).first()[0]
+        costs = costs.where(F.col("n") > least)
+    rows = costs.select("gram", "bits").toPandas()
+    keys, values = np.zeros(1 << bits, dtype=np.uint64), np.zeros(1 << bits)
+    if len(rows):
+        mixed = windows("".join(rows["gram"]))[1][::ORDER]
+        place = (mixed >> np.uint64(64 - bits)).astype(np.int64)
+        _, one = np.unique(place, return_index=True)
+        keys[place[one]], values[place[one]] = mixed[one], rows["bits"].to_numpy()[one]
+    return keys, values
+
+
+def total_bits(texts: DataFrame, costs: DataFrame, shipped_bits: int = SHIPPED_BITS) -> DataFrame:
+    """``texts`` with the bits of all characters of ``text`` in place of it; ``id`` is unique."""
+    shipped = texts.sparkSession.sparkContext.broadcast(frequent(costs, shipped_bits))
+
+    @F.pandas_udf("struct<bits:double, rare:array<string>>")
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        keys, values = shipped.value
+        for batch in batches:
+            bits, rare = [], []
+            for text in batch:
+                total, rest = 0.0, []
+                for part in pieces([text or ""]):
+                    mixed = windows(part)[1]
+                    place = (mixed >> np.uint64(64 - shipped_bits)).astype(np.int64)
+                    known = keys[place] == mixed
+                    total += float(values[place[known]].sum())
+                    rest += [part[i:i + ORDER] for i in np.flatnonzero(~known).tolist()]
+                bits.append(total)
+                rare.append(rest)
+            yield pd.DataFrame({"bits": bits, "rare": rare})
+
+    others = [c for c in texts.columns if c != "text"]
+    read = stored(texts.select(*others, measure("text").alias("m")).select(*others, "m.*"), "measured")
+    rows = read.select("id", F.explode("rare").alias("gram")).groupBy("id", "gram").agg(F.count(F.lit(1)).alias("times"))
+    rest = (rows.join(costs.select("gram", F.col("bits").alias("each")), "gram")
+            .groupBy("id").agg(F.sum(F.col("times") * F.col("each")).alias("more")))
+    return read.join(rest, "id", "left").select(*others, (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, slack: float = SLACK, id_col: str = "doc_id",
-          text_col: str = "text", lang_col: str = "lang", label_col: str = "quality") -> DataFrame:
+          text_col: str = "text", lang_col: str = "lang", label_col: str = "quality",
+          shipped_bits: int = SHIPPED_BITS) -> DataFrame:
     """``<id_col>, <lang_col>, perplexity, threshold, kept`` of every document.
 
-    Trusted are documents with label 1 in ``labels``. The threshold of a
-    language is the ``quantile`` of its trusted texts' perplexity times
-    ``slack``, and one standard error more for what a short text owes to chance; a
-    language without trusted texts (and rows without language) use that of all
-    trusted texts. Null and empty texts have no perplexity and are
-    not kept. Ids are whole numbers, unique and not null. An empty table gives an
+    Trusted are documents with label 1 in ``labels``. The model learns from four
+    fifths of them. The threshold of a language is the ``quantile`` of the
+    perplexity of the others (of all its trusted texts, if there are no others)
+    times ``slack``, and one standard error more for what a short text owes to
+    chance; a language without trusted texts (and rows without language) use that
+    of all trusted texts. Null and empty texts have no perplexity and are not
+    kept. Ids are whole numbers, unique and not null. An empty table gives an
     empty table; without trusted texts everything that has text is kept.
     """
     good = IdList(labels.where(F.col(label_col) == 1).select(F.col(id_col).cast("long").alias("id")))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"),
-                       F.col(text_col).alias("text"))
-    model = train(good.keep(rows.select("id", "text")))
-    scored = materialize(rows.select("id", "lang", F.length("text").alias("chars"),
-                                     F.pow(F.lit(2.0), bits_per_character(model, F.col("text"))).alias("perplexity")))
-    trusted = good.keep(scored.where("perplexity is not null"))
-    cut = (F.percentile_approx("perplexity", quantile, 10_000) * slack)
+                       plain(F.col(text_col)).alias("text"))
+    checked = F.pmod(F.crc32(F.col("id").cast("string")), F.lit(CHECKED)) == 0
+    rows = good.mark(rows, "trusted")
+    costs = train(rows.select("text", (F.col("trusted") & ~checked).alias("learn")))
+    scored = total_bits(rows.withColumn("chars", F.length("text")), costs, shipped_bits)
+    scored = materialize(scored.withColumn("perplexity", F.when(F.col("chars") > 0, F.pow(F.lit(2.0), F.col("bits") / F.col("chars")))))
+    trusted = scored.where("trusted and perplexity is not null")
+    cut = slack * F.coalesce(F.percentile_approx(F.when(checked, F.col("perplexity")), quantile, 10_000),
+                             F.percentile_approx("perplexity", quantile, 10_000))
     overall = trusted.agg(cut).first()[0]
     _, by_lang, _ = settled(trusted.where("lang is not null").groupBy("lang").agg(cut.alias("own")))
     threshold = F.coalesce("own", F.lit(overall if overall is not None else float("inf")).cast("double"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,14 +67,60 @@ def test_toxicity_without_both_labels(texts):
     assert texts.select(toxicity.toxicity(model, F.col("text")).alias("s")).where("s != 0.5").count() == 0
 
 
-def test_kneser_ney_chances_add_up():
-    rng = np.random.default_rng(1)
-    classes = quality.class_table()
-    grams = np.concatenate([quality.ngrams("".join(rng.choice(list("abcd .,"), 200)), classes) for _ in range(20)])
-    found, n = np.unique(grams, return_counts=True)
-    bits = quality.kneser_ney(found, n).reshape(-1, quality.CLASSES) / quality.STEPS_PER_BIT
-    assert np.allclose((2.0 ** -bits).sum(1), 1, atol=0.06)  # bits are rounded to a tenth
-    assert (bits.ravel()[found[n == n.max()]] < 4).all()
+def kneser_ney_bits(learned, text):
+    """Bits of ``text`` by the textbook recursion over plain dictionaries."""
+    counts = {5: Counter(p[i:i + 5] for t in learned for p in ["    " + t] for i in range(len(t)))}
+    for k in (4, 3, 2, 1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    characters = {c for t in [*learned, text] for c in t}
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(characters) + 1)
+        seen = counts[len(gram)]
+        n = [sum(v == k for v in seen.values()) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        taken = [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1] if n[k - 1] else k / 2, 0.05), 0.95 * k) for k in (1, 2, 3)]
+        after = [v for g, v in seen.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        own = max(seen[gram] - taken[min(seen[gram], 3)], 0)
+        return (own + sum(taken[min(v, 3)] for v in after) * chance(gram[1:])) / sum(after)
+
+    padded = "    " + text
+    return -sum(np.log2(chance(padded[i:i + 5])) for i in range(len(text)))
+
+
+@pytest.mark.parametrize("shipped_bits", [21, 4])  # nearly all costs shipped, nearly all joined
+def test_bits_equal_the_textbook_model(spark, shipped_bits):
+    rng = random.Random(8)
+    learned = ["".join(rng.choices("абçd語 ", [5, 3, 1, 2, 1, 2], k=150)) for _ in range(4)]
+    tested = "аб語d ça баб"
+    rows = spark.createDataFrame([(i, t, i < 4) for i, t in enumerate([*learned, tested, None, ""])],
+                                 "id long, text string, learn boolean")
+    got = {r.id: r.bits for r in quality.total_bits(rows, quality.train(rows), shipped_bits).collect()}
+    assert got[4] == pytest.approx(kneser_ney_bits(learned, tested)) and got[5] == got[6] == 0
+    assert got[0] == pytest.approx(kneser_ney_bits(learned, learned[0]))
+
+
+def test_long_texts_are_cut_without_loss(monkeypatch):
+    text = "".join(random.Random(1).choices("abc ", k=1000))
+    whole = quality.count_piece(list(quality.pieces([text])))
+    monkeypatch.setattr(quality, "PIECE", 64)
+    assert quality.count_piece(list(quality.pieces([text]))) == whole and sum(whole.values()) == 1000
+
+
+@pytest.mark.parametrize("syllables", ["при вет мо ло ко ста рый дом же на", "é tè çon là où gré ê ma ré ù"])
+def test_exchanged_letters_cost_more_in_any_script(spark, syllables):
+    rng = random.Random(6)
+    good = [prose(rng, syllables, 80) for _ in range(60)]
+    letters = sorted(set("".join(good)) - set(" ."))
+    mixed = str.maketrans(dict(zip(letters, letters[3:] + letters[:3])))
+    docs = [(i, t, "xc") for i, t in enumerate(good)] + [(100 + i, t.translate(mixed), "xc") for i, t in enumerate(good[:20])]
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(docs, "doc_id long, text string, lang string"),
+                                                    labels).collect()}
+    assert all(kept[i] == (i < 100) for i in kept)
 
 
 def test_quality_keeps_prose_and_drops_noise(spark, texts):
