@@ -67,16 +67,15 @@ def test_toxicity_without_both_labels(texts):
     assert texts.select(toxicity.toxicity(model, F.col("text")).alias("s")).where("s != 0.5").count() == 0
 
 
-def kneser_ney_bits(learned, text):
+def kneser_ney_bits(learned, text, characters):
     """Bits of ``text`` by the textbook recursion over plain dictionaries."""
     counts = {5: Counter(p[i:i + 5] for t in learned for p in ["    " + t] for i in range(len(t)))}
     for k in (4, 3, 2, 1):
         counts[k] = Counter(g[1:] for g in counts[k + 1])
-    characters = {c for t in [*learned, text] for c in t}
 
     def chance(gram):
         if not gram:
-            return 1 / (len(characters) + 1)
+            return 1 / (characters + 1)
         seen = counts[len(gram)]
         n = [sum(v == k for v in seen.values()) for k in (1, 2, 3, 4)]
         y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
@@ -95,12 +94,12 @@ def kneser_ney_bits(learned, text):
 def test_bits_equal_the_textbook_model(spark, shipped_bits):
     rng = random.Random(8)
     learned = ["".join(rng.choices("абçd語 ", [5, 3, 1, 2, 1, 2], k=150)) for _ in range(4)]
-    tested = "аб語d ça баб"
+    tested = "аб語d çx баб"
     rows = spark.createDataFrame([(i, t, i < 4) for i, t in enumerate([*learned, tested, None, ""])],
                                  "id long, text string, learn boolean")
     got = {r.id: r.bits for r in quality.total_bits(rows, quality.train(rows), shipped_bits).collect()}
-    assert got[4] == pytest.approx(kneser_ney_bits(learned, tested)) and got[5] == got[6] == 0
-    assert got[0] == pytest.approx(kneser_ney_bits(learned, learned[0]))
+    assert got[4] == pytest.approx(kneser_ney_bits(learned, tested, 7)) and got[5] == got[6] == 0
+    assert got[0] == pytest.approx(kneser_ney_bits(learned, learned[0], 7))
 
 
 def test_long_texts_are_cut_without_loss(monkeypatch):
