@@ -17,7 +17,7 @@ texts of its language.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,69 +32,95 @@ QUANTILE = 0.99
 SLACK = 1.15
 DEVIATION = 2.0  # of the bits of single characters, for short texts
 CHECKED = 5  # one trusted text of so many sets the thresholds and is not learned from
-PIECE = 1 << 21  # characters that a task counts at once
-HELD_GRAMS = 1_000_000  # different 5-grams that a task adds up before it sends them
-SHIPPED_BITS = 21  # the shipped table has 2^21 places
-
-
-def plain(text: Column) -> Column:
-    """All digits as 0 and line breaks and tabs as spaces, so that numbers and layout cost the same everywhere."""
-    return F.translate(text, "123456789\t\n\r", "000000000   ")
+PIECE = 1 << 20  # characters that a task looks at at once
+PLACE_BITS = 20  # tables of frequent 5-grams have 2^20 places
 
 
 def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of every run of five characters, and a 64-bit hash of each run."""
-    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-    runs = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
-    mixed = np.zeros(len(runs), dtype=np.uint64)
+    """Code points of every run of five characters, and a 64-bit hash of each run.
+
+    All digits count as 0, and line breaks and tabs as spaces, so that numbers
+    and layout cost the same everywhere.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).copy()
+    codes[(codes >= ord("1")) & (codes <= ord("9"))] = ord("0")
+    codes[(codes >= ord("\t")) & (codes <= ord("\r"))] = ord(" ")
+    runs = len(codes) - ORDER + 1
+    mixed = np.full(runs, ORDER, dtype=np.uint64)
     for i in range(ORDER):
-        mixed = (mixed ^ runs[:, i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= codes[i:i + runs]
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    return runs, mixed * np.uint64(0xD6E8FEB86659FD93)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return np.lib.stride_tricks.sliding_window_view(codes, ORDER), mixed
+
+
+def places(mixed: np.ndarray, bits: int) -> np.ndarray:
+    """Where in a table of 2^``bits`` places each hash belongs."""
+    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def pieces(texts: pd.Series) -> Iterator[str]:
-    """The texts, each after four spaces, joined or cut to about ``PIECE`` characters; cuts lose no 5-gram."""
+def as_text(runs: np.ndarray) -> list[str]:
+    """The 5-grams with these code points."""
+    joined = runs.tobytes().decode("utf-32-le")
+    return [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)]
+
+
+def pieces(texts: Iterable[str]) -> Iterator[str]:
+    """Each text after four spaces, cut to ``PIECE`` characters; pieces overlap, so no 5-gram is lost."""
     for text in texts:
         text = " " * (ORDER - 1) + text
         for start in range(0, len(text) - ORDER + 1, PIECE):
             yield text[start:start + PIECE + ORDER - 1]
 
 
-def count_piece(parts: list[str]) -> dict[str, int]:
-    """How often each 5-gram stands in the parts."""
-    found = [windows(p) for p in parts]
-    _, first, n = np.unique(np.concatenate([mixed for _, mixed in found]), return_index=True, return_counts=True)
-    grams = np.concatenate([runs for runs, _ in found])[first].tobytes().decode("utf-32-le")
-    return dict(zip((grams[i:i + ORDER] for i in range(0, len(grams), ORDER)), n.tolist()))
+class Tally:
+    """Counts of 5-grams: of most in a table of fixed size, of those that find their place taken by text."""
+
+    def __init__(self, bits: int = PLACE_BITS):
+        self.bits = bits
+        self.keys, self.runs = np.zeros(1 << bits, np.uint64), np.zeros((1 << bits, ORDER), np.uint32)
+        self.n, self.others = np.zeros((2, 1 << bits), np.int64), (Counter(), Counter())
+
+    def add(self, texts: Iterable[str], learn: bool) -> None:
+        for piece in pieces(texts):
+            runs, mixed = windows(piece)
+            place = places(mixed, self.bits)
+            free = np.flatnonzero(self.keys[place] == 0)
+            if len(free):
+                taken, first = np.unique(place[free], return_index=True)
+                self.keys[taken], self.runs[taken] = mixed[free[first]], runs[free[first]]
+            known = self.keys[place] == mixed
+            np.add.at(self.n[int(learn)], place[known], 1)
+            if not known.all():
+                self.others[int(learn)].update(as_text(runs[~known]))
+
+    def rows(self) -> Iterator[pd.DataFrame]:
+        """``gram, n, learned`` of all that was counted by text, then of the table."""
+        yield from self.spill()
+        seen = np.flatnonzero(self.n.any(0))
+        for start in range(0, len(seen), 100_000):
+            part = seen[start:start + 100_000]
+            yield pd.DataFrame({"gram": as_text(self.runs[part]), "n": self.n[:, part].sum(0), "learned": self.n[1, part]})
+
+    def spill(self) -> Iterator[pd.DataFrame]:
+        for learn, counts in enumerate(self.others):
+            if counts:
+                n = np.fromiter(counts.values(), np.int64, len(counts))
+                yield pd.DataFrame({"gram": list(counts), "n": n, "learned": n * learn})
+                counts.clear()
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
     """``gram, n, learned``: occurrences of each 5-gram in all texts and in those with ``learn``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = {False: Counter(), True: Counter()}
-
-        def rows() -> Iterator[pd.DataFrame]:
-            for learn, found in counts.items():
-                if found:
-                    n = np.fromiter(found.values(), np.int64, len(found))
-                    yield pd.DataFrame({"gram": list(found), "n": n, "learned": n * learn})
-                    found.clear()
-
+        tally = Tally()
         for frame in batches:
             for learn, group in frame.groupby("learn")["text"]:
-                parts, size = [], 0
-                for part in pieces(group):
-                    parts.append(part)
-                    size += len(part)
-                    if size >= PIECE:
-                        counts[bool(learn)].update(count_piece(parts))
-                        parts, size = [], 0
-                if parts:
-                    counts[bool(learn)].update(count_piece(parts))
-                if len(counts[bool(learn)]) > HELD_GRAMS:
-                    yield from rows()
-        yield from rows()
+                tally.add(group, bool(learn))
+            if max(map(len, tally.others)) > 1 << PLACE_BITS:
+                yield from tally.spill()
+        yield from tally.rows()
 
     return (texts.where("text != ''").select("text", "learn").mapInPandas(count, "gram string, n long, learned long")
             .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")))
@@ -141,29 +167,31 @@ def train(texts: DataFrame) -> DataFrame:
     return stored(counts.select("gram", "n").join(bits, "gram"), "costs")
 
 
-def frequent(costs: DataFrame, bits: int = SHIPPED_BITS) -> tuple[np.ndarray, np.ndarray]:
+def frequent(costs: DataFrame, bits: int = PLACE_BITS) -> tuple[np.ndarray, np.ndarray]:
     """Hash and cost of the most frequent 5-grams, each at the place that its hash names.
 
     At most half as many are taken as there are places. Of 5-grams with the same
     place one is kept; the others are joined like rare ones.
     """
+    @F.pandas_udf("long")
+    def hashed(grams: pd.Series) -> pd.Series:
+        return pd.Series(windows("".join(grams))[1][::ORDER].view(np.int64))
+
     most, held = 1 << (bits - 1), costs.count()
     if held > most:
         least = costs.agg(F.percentile_approx("n", 1 - 0.9 * most / held, 10_000)).first()[0]
         costs = costs.where(F.col("n") > least)
-    rows = costs.select("gram", "bits").toPandas()
-    keys, values = np.zeros(1 << bits, dtype=np.uint64), np.zeros(1 << bits)
-    if len(rows):
-        mixed = windows("".join(rows["gram"]))[1][::ORDER]
-        place = (mixed >> np.uint64(64 - bits)).astype(np.int64)
-        _, one = np.unique(place, return_index=True)
-        keys[place[one]], values[place[one]] = mixed[one], rows["bits"].to_numpy()[one]
+    rows = costs.select(hashed("gram").alias("key"), F.col("bits").cast("float")).toPandas()
+    keys, values = np.zeros(1 << bits, dtype=np.uint64), np.zeros(1 << bits, dtype=np.float32)
+    mixed = rows["key"].to_numpy(np.int64).view(np.uint64)
+    place, one = np.unique(places(mixed, bits), return_index=True)
+    keys[place], values[place] = mixed[one], rows["bits"].to_numpy()[one]
     return keys, values
 
 
-def total_bits(texts: DataFrame, costs: DataFrame, shipped_bits: int = SHIPPED_BITS) -> DataFrame:
+def total_bits(texts: DataFrame, costs: DataFrame, place_bits: int = PLACE_BITS) -> DataFrame:
     """``texts`` with the bits of all characters of ``text`` in place of it; ``id`` is unique."""
-    shipped = texts.sparkSession.sparkContext.broadcast(frequent(costs, shipped_bits))
+    shipped = texts.sparkSession.sparkContext.broadcast(frequent(costs, place_bits))
 
     @F.pandas_udf("struct<bits:double, rare:array<string>>")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -172,12 +200,12 @@ def total_bits(texts: DataFrame, costs: DataFrame, shipped_bits: int = SHIPPED_B
             bits, rare = [], []
             for text in batch:
                 total, rest = 0.0, []
-                for part in pieces([text or ""]):
-                    mixed = windows(part)[1]
-                    place = (mixed >> np.uint64(64 - shipped_bits)).astype(np.int64)
+                for piece in pieces([text or ""]):
+                    runs, mixed = windows(piece)
+                    place = places(mixed, place_bits)
                     known = keys[place] == mixed
-                    total += float(values[place[known]].sum())
-                    rest += [part[i:i + ORDER] for i in np.flatnonzero(~known).tolist()]
+                    total += float(values[place[known]].sum(dtype="float64"))
+                    rest += as_text(runs[~known])
                 bits.append(total)
                 rare.append(rest)
             yield pd.DataFrame({"bits": bits, "rare": rare})
@@ -192,7 +220,7 @@ def total_bits(texts: DataFrame, costs: DataFrame, shipped_bits: int = SHIPPED_B
 
 def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, slack: float = SLACK, id_col: str = "doc_id",
           text_col: str = "text", lang_col: str = "lang", label_col: str = "quality",
-          shipped_bits: int = SHIPPED_BITS) -> DataFrame:
+          place_bits: int = PLACE_BITS) -> DataFrame:
     """``<id_col>, <lang_col>, perplexity, threshold, kept`` of every document.
 
     Trusted are documents with label 1 in ``labels``. The model learns from four
@@ -206,11 +234,11 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, slack:
     """
     good = IdList(labels.where(F.col(label_col) == 1).select(F.col(id_col).cast("long").alias("id")))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"),
-                       plain(F.col(text_col)).alias("text"))
+                       F.col(text_col).alias("text"))
     checked = F.pmod(F.crc32(F.col("id").cast("string")), F.lit(CHECKED)) == 0
     rows = good.mark(rows, "trusted")
     costs = train(rows.select("text", (F.col("trusted") & ~checked).alias("learn")))
-    scored = total_bits(rows.withColumn("chars", F.length("text")), costs, shipped_bits)
+    scored = total_bits(rows.withColumn("chars", F.length("text")), costs, place_bits)
     scored = materialize(scored.withColumn("perplexity", F.when(F.col("chars") > 0, F.pow(F.lit(2.0), F.col("bits") / F.col("chars")))))
     trusted = scored.where("trusted and perplexity is not null")
     cut = slack * F.coalesce(F.percentile_approx(F.when(checked, F.col("perplexity")), quantile, 10_000),

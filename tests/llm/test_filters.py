@@ -90,23 +90,33 @@ def kneser_ney_bits(learned, text, characters):
     return -sum(np.log2(chance(padded[i:i + 5])) for i in range(len(text)))
 
 
-@pytest.mark.parametrize("shipped_bits", [21, 4])  # nearly all costs shipped, nearly all joined
-def test_bits_equal_the_textbook_model(spark, shipped_bits):
+@pytest.mark.parametrize("place_bits", [20, 4])  # nearly all costs shipped, nearly all joined
+def test_bits_equal_the_textbook_model(spark, place_bits):
     rng = random.Random(8)
     learned = ["".join(rng.choices("абçd語 ", [5, 3, 1, 2, 1, 2], k=150)) for _ in range(4)]
     tested = "аб語d çx баб"
     rows = spark.createDataFrame([(i, t, i < 4) for i, t in enumerate([*learned, tested, None, ""])],
                                  "id long, text string, learn boolean")
-    got = {r.id: r.bits for r in quality.total_bits(rows, quality.train(rows), shipped_bits).collect()}
+    got = {r.id: r.bits for r in quality.total_bits(rows, quality.train(rows), place_bits).collect()}
     assert got[4] == pytest.approx(kneser_ney_bits(learned, tested, 7)) and got[5] == got[6] == 0
     assert got[0] == pytest.approx(kneser_ney_bits(learned, learned[0], 7))
 
 
-def test_long_texts_are_cut_without_loss(monkeypatch):
-    text = "".join(random.Random(1).choices("abc ", k=1000))
-    whole = quality.count_piece(list(quality.pieces([text])))
+@pytest.mark.parametrize("bits", [20, 3])  # all in the table, most by text
+def test_tally_equals_plain_counts_also_of_cut_texts(monkeypatch, bits):
     monkeypatch.setattr(quality, "PIECE", 64)
-    assert quality.count_piece(list(quality.pieces([text]))) == whole and sum(whole.values()) == 1000
+    texts = {learn: "".join(random.Random(learn).choices("abc語 7\n", k=1000)) for learn in (False, True)}
+    tally, want = quality.Tally(bits), {}
+    for learn, text in texts.items():
+        tally.add([text, ""], learn)
+        padded = "    " + text.replace("7", "0").replace("\n", " ")
+        want[learn] = Counter(padded[i:i + 5] for i in range(1000))
+    got = [Counter(), Counter()]
+    for frame in tally.rows():
+        for gram, n, learned in frame.itertuples(index=False):
+            got[0][gram] += n
+            got[1][gram] += learned
+    assert got[0] == want[False] + want[True] and +got[1] == want[True]
 
 
 @pytest.mark.parametrize("syllables", ["при вет мо ло ко ста рый дом же на", "é tè çon là où gré ê ma ré ù"])
