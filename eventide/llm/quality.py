@@ -34,6 +34,7 @@ DEVIATION = 2.0  # of the bits of single characters, for short texts
 CHECKED = 5  # one trusted text of so many sets the thresholds and is not learned from
 PIECE = 1 << 20  # characters that a task looks at at once
 PLACE_BITS = 20  # tables of frequent 5-grams have 2^20 places
+CHOICES = 3
 
 
 def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -55,9 +56,9 @@ def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.lib.stride_tricks.sliding_window_view(codes, ORDER), mixed
 
 
-def places(mixed: np.ndarray, bits: int) -> np.ndarray:
-    """Where in a table of 2^``bits`` places each hash belongs."""
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
+def places(mixed: np.ndarray, bits: int, choice: int = 0) -> np.ndarray:
+    """Where in a table of 2^``bits`` places each hash belongs; a hash has ``CHOICES`` places."""
+    return ((mixed << np.uint64(choice * bits)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def as_text(runs: np.ndarray) -> list[str]:
@@ -168,10 +169,10 @@ def train(texts: DataFrame) -> DataFrame:
 
 
 def frequent(costs: DataFrame, bits: int = PLACE_BITS) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and cost of the most frequent 5-grams, each at the place that its hash names.
+    """Hash and cost of the most frequent 5-grams, each at one of the places that its hash names.
 
-    At most half as many are taken as there are places. Of 5-grams with the same
-    place one is kept; the others are joined like rare ones.
+    At most half as many are taken as there are places. The more frequent comes
+    first; 5-grams that find all their places taken are joined like rare ones.
     """
     @F.pandas_udf("long")
     def hashed(grams: pd.Series) -> pd.Series:
@@ -181,11 +182,15 @@ def frequent(costs: DataFrame, bits: int = PLACE_BITS) -> tuple[np.ndarray, np.n
     if held > most:
         least = costs.agg(F.percentile_approx("n", 1 - 0.9 * most / held, 10_000)).first()[0]
         costs = costs.where(F.col("n") > least)
-    rows = costs.select(hashed("gram").alias("key"), F.col("bits").cast("float")).toPandas()
+    rows = costs.select(hashed("gram").alias("key"), F.col("bits").cast("float"), "n").toPandas()
+    rows = rows.sort_values("n", ascending=False)
     keys, values = np.zeros(1 << bits, dtype=np.uint64), np.zeros(1 << bits, dtype=np.float32)
-    mixed = rows["key"].to_numpy(np.int64).view(np.uint64)
-    place, one = np.unique(places(mixed, bits), return_index=True)
-    keys[place], values[place] = mixed[one], rows["bits"].to_numpy()[one]
+    mixed, cost = rows["key"].to_numpy(np.int64).view(np.uint64), rows["bits"].to_numpy(np.float32)
+    for choice in range(CHOICES):
+        place, one = np.unique(places(mixed, bits, choice), return_index=True)
+        one, place = one[keys[place] == 0], place[keys[place] == 0]
+        keys[place], values[place] = mixed[one], cost[one]
+        mixed, cost = np.delete(mixed, one), np.delete(cost, one)
     return keys, values
 
 
@@ -202,10 +207,12 @@ def total_bits(texts: DataFrame, costs: DataFrame, place_bits: int = PLACE_BITS)
                 total, rest = 0.0, []
                 for piece in pieces([text or ""]):
                     runs, mixed = windows(piece)
-                    place = places(mixed, place_bits)
-                    known = keys[place] == mixed
-                    total += float(values[place[known]].sum(dtype="float64"))
-                    rest += as_text(runs[~known])
+                    for choice in range(CHOICES):
+                        place = places(mixed, place_bits, choice)
+                        known = keys[place] == mixed
+                        total += float(values[place[known]].sum(dtype="float64"))
+                        runs, mixed = runs[~known], mixed[~known]
+                    rest += as_text(runs)
                 bits.append(total)
                 rare.append(rest)
             yield pd.DataFrame({"bits": bits, "rare": rare})
