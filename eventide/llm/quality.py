@@ -148,14 +148,17 @@ def chances(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFra
     taken = discount(list(counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()))
     contexts = counts.groupBy(context.alias("context")).agg(
         F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left"))
-    rows = (wanted.join(counts.withColumn("own", F.col("n") - taken).drop("n"), "gram", "left")
-            .withColumn("context", context).join(contexts, "context", "left"))
+    own = counts.withColumn("own", F.col("n") - taken).drop("n")
+    # Merge joins: these tables grow with the corpus and are not gathered in the driver.
+    rows = (wanted.join(own.hint("merge"), "gram", "left")
+            .withColumn("context", context).join(contexts.hint("merge"), "context", "left"))
     if order == 1:
         rows = rows.withColumn("lower", F.lit(1.0 / (wanted.count() + 1)))
     else:
         fewer = stored(counts.groupBy(ending.alias("gram")).agg(F.count(F.lit(1)).alias("n")), f"grams-{order - 1}")
-        lower = chances(wanted.select(ending.alias("gram")).distinct(), fewer, order - 1)
-        rows = rows.withColumn("ending", ending).join(lower.toDF("ending", "lower"), "ending")
+        endings = stored(wanted.select(ending.alias("gram")).distinct(), f"endings-{order - 1}")
+        lower = stored(chances(endings, fewer, order - 1), f"chances-{order - 1}").toDF("ending", "lower")
+        rows = rows.withColumn("ending", ending).join(lower.hint("merge"), "ending")
     return rows.select("gram", (F.coalesce(F.col("own") / F.col("total"), F.lit(0.0))
                                 + F.coalesce("left", F.lit(1.0)) * F.col("lower")).alias("chance"))
 
@@ -165,7 +168,7 @@ def train(texts: DataFrame) -> DataFrame:
     counts = stored(count_ngrams(texts), "grams")
     learned = counts.where("learned > 0").select("gram", F.col("learned").alias("n"))
     bits = chances(counts.select("gram"), learned).select("gram", (-F.log2("chance")).alias("bits"))
-    return stored(counts.select("gram", "n").join(bits, "gram"), "costs")
+    return stored(counts.select("gram", "n").join(bits.hint("merge"), "gram"), "costs")
 
 
 def frequent(costs: DataFrame, bits: int = PLACE_BITS) -> tuple[np.ndarray, np.ndarray]:
@@ -219,8 +222,9 @@ def total_bits(texts: DataFrame, costs: DataFrame, place_bits: int = PLACE_BITS)
 
     others = [c for c in texts.columns if c != "text"]
     read = stored(texts.select(*others, measure("text").alias("m")).select(*others, "m.*"), "measured")
+    shipped.destroy()
     rows = read.select("id", F.explode("rare").alias("gram")).groupBy("id", "gram").agg(F.count(F.lit(1)).alias("times"))
-    rest = (rows.join(costs.select("gram", F.col("bits").alias("each")), "gram")
+    rest = (rows.join(costs.select("gram", F.col("bits").alias("each")).hint("merge"), "gram")
             .groupBy("id").agg(F.sum(F.col("times") * F.col("each")).alias("more")))
     return read.join(rest, "id", "left").select(*others, (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"))
 
