@@ -93,7 +93,7 @@ def test_task_map_lookup_equals_broadcast_lookup(spark, limit):
 
     folder = f"{data_root()}/odd"
     scores = spark.read.parquet(f"{folder}/exam_scores.parquet")
-    got = students.name_with_task_map(scores, f"{folder}/student_roster.parquet", limit)
+    got = students.name_with_task_map(scores, spark.read.parquet(f"{folder}/student_roster.parquet"), limit)
     want = students.broadcast_lookup(spark, folder)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
