@@ -36,12 +36,18 @@ TOPIC_SCHEMA = T.StructType([
 
 
 def topic_replay(spark: SparkSession, folder: str, schema: T.StructType = TOPIC_SCHEMA,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int | None = 1) -> DataFrame:
     """Landed topic files in a folder as a stream, a few files per micro-batch.
 
+    With None, all files that are waiting are one micro-batch. That reads a
+    backlog of many files at the cost of its rows instead of its files, and its
+    records stay in order of ``seq`` even if their files landed at the same time.
     ``folder`` may be a pattern, which also finds a table that is a single file.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _start(df: DataFrame, checkpoint: str, batch_fn, mode: str, available_now: bool,
@@ -242,8 +248,8 @@ def blacklist_stream(spark: SparkSession, root: str) -> DataFrame:
 def blacklist_anti_join(spark: SparkSession, root: str) -> DataFrame:
     """The landed click topic streamed past the growing blacklist: clicks of users not banned before them."""
     work = run_folder(spark, "passed")
-    click_fraud_job(topic_replay(spark, f"{root}/ad_click_feed.*"), f"{work}/counts", f"{work}/bans", f"{work}/checkpoint",
-                    redelivered=True, available_now=True, passed=f"{work}/clicks").awaitTermination()
+    click_fraud_job(topic_replay(spark, f"{root}/ad_click_feed.*", files_per_trigger=None), f"{work}/counts", f"{work}/bans",
+                    f"{work}/checkpoint", redelivered=True, available_now=True, passed=f"{work}/clicks").awaitTermination()
     return read_batches(spark, f"{work}/clicks").select("seq", "uid", "aid", "province", "city")
 
 
