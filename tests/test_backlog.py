@@ -33,3 +33,8 @@ def test_clicks_after_the_ban_are_left_out_though_their_file_is_older(spark, scr
     land_backwards(spark, f"{scratch}/ad_click_feed.parquet", CLICKS,
                    [[click(i) for i in range(62)], [click(100), click(101, "v")]])
     assert sorted(r.seq for r in apps.blacklist_anti_join(spark, scratch).collect()) == [*range(61), 101]
+
+def test_the_ban_names_the_click_that_came_first(spark, scratch):
+    land_backwards(spark, f"{scratch}/ad_click_feed.parquet", CLICKS,
+                   [[click(i) for i in range(61)], [click(i) for i in range(100, 105)]])
+    assert [tuple(r) for r in apps.blacklist_stream(spark, scratch).collect()] == [("u", "1970-01-01", "a", 60)]
