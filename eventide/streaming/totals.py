@@ -32,9 +32,12 @@ def _start(rows: DataFrame, checkpoint: str, mode: str, write, available_now: bo
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed table read as a stream, a file per micro-batch; the pattern also finds a table that is a single file."""
+    """A landed table read as a stream, all files that are waiting in one micro-batch.
+
+    The pattern also finds a table that is a single file.
+    """
     schema = read_table(spark, root, name).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root.rstrip('/')}/{name}.*")
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.*")
 
 
 # Spend per user
@@ -97,12 +100,13 @@ class VisitorsOfDay(StatefulProcessor):
         midnight = int(key[0])
         if timerValues.getCurrentWatermarkInMs() >= midnight:
             return
-        if not self.first.exists():
+        some_known = self.first.exists()
+        if not some_known:
             self.handle.registerTimer(midnight)
         earliest = pd.concat([frame.groupby("user_id")["second"].min() for frame in rows]).groupby(level=0).min()
         changes: dict[int, int] = {}
         for user, second in earliest.items():
-            before = self.first.getValue((int(user),))
+            before = self.first.getValue((int(user),)) if some_known else None
             if before is not None and before[0] <= second:
                 continue
             if before is not None:

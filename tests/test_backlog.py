@@ -38,3 +38,10 @@ def test_the_ban_names_the_click_that_came_first(spark, scratch):
     land_backwards(spark, f"{scratch}/ad_click_feed.parquet", CLICKS,
                    [[click(i) for i in range(61)], [click(i) for i in range(100, 105)]])
     assert [tuple(r) for r in apps.blacklist_stream(spark, scratch).collect()] == [("u", "1970-01-01", "a", 60)]
+
+def test_visitors_of_an_earlier_day_count_though_their_file_is_newer(spark, scratch):
+    view = json.dumps({"user_id": 1, "page_id": 2})
+    land_backwards(spark, f"{scratch}/page_status_feed.parquet", VIEWS,
+                   [[(0, 0, NOON, view)], [(0, 1, NOON + dt.timedelta(days=3), view)], [(0, 2, NOON + dt.timedelta(days=5), view)]])
+    got = sorted((r.day, r.pv, r.uv) for r in totals.site_traffic_live(spark, scratch).collect())
+    assert got == [("2026-11-01", 1, 1), ("2026-11-04", 1, 1), ("2026-11-06", 1, 1)]
