@@ -45,3 +45,8 @@ def test_visitors_of_an_earlier_day_count_though_their_file_is_newer(spark, scra
                    [[(0, 0, NOON, view)], [(0, 1, NOON + dt.timedelta(days=3), view)], [(0, 2, NOON + dt.timedelta(days=5), view)]])
     got = sorted((r.day, r.pv, r.uv) for r in totals.site_traffic_live(spark, scratch).collect())
     assert got == [("2026-11-01", 1, 1), ("2026-11-04", 1, 1), ("2026-11-06", 1, 1)]
+
+def test_the_first_delivery_of_an_order_counts_though_its_file_is_newer(spark, scratch):
+    land_backwards(spark, f"{scratch}/money_orders.parquet", "seq long, order_id string, user_id int, money int",
+                   [[(1, "a", 1, 5)], [(2, "a", 2, 9), (3, "b", 2, 1)]])
+    assert sorted(map(tuple, totals.user_spend_totals(spark, scratch).collect())) == [(1, 1, 5), (2, 1, 1)]
