@@ -256,6 +256,6 @@ def blacklist_anti_join(spark: SparkSession, root: str) -> DataFrame:
 def ad_click_quarantine_stream(spark: SparkSession, root: str) -> DataFrame:
     """Invalid click records with their reason, appended while the landed click topic streams in."""
     work = run_folder(spark, "quarantine")
-    quarantine_stream(topic_replay(spark, f"{root}/ad_click_feed.*"), f"{work}/rows", f"{work}/checkpoint",
-                      redelivered=True, available_now=True).awaitTermination()
+    quarantine_stream(topic_replay(spark, f"{root}/ad_click_feed.*", files_per_trigger=None), f"{work}/rows",
+                      f"{work}/checkpoint", redelivered=True, available_now=True).awaitTermination()
     return read_batches(spark, f"{work}/rows").drop("batch_id")

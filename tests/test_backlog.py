@@ -50,3 +50,8 @@ def test_the_first_delivery_of_an_order_counts_though_its_file_is_newer(spark, s
     land_backwards(spark, f"{scratch}/money_orders.parquet", "seq long, order_id string, user_id int, money int",
                    [[(1, "a", 1, 5)], [(2, "a", 2, 9), (3, "b", 2, 1)]])
     assert sorted(map(tuple, totals.user_spend_totals(spark, scratch).collect())) == [(1, 1, 5), (2, 1, 1)]
+
+def test_the_first_copy_of_a_record_decides_on_its_quarantine(spark, scratch):
+    land_backwards(spark, f"{scratch}/ad_click_feed.parquet", CLICKS,
+                   [[click(1), click(2, value="{broken")], [click(3, offset=1, value="{later copy")]])
+    assert [(r.kafka_offset, r.value) for r in apps.ad_click_quarantine_stream(spark, scratch).collect()] == [(2, "{broken")]
