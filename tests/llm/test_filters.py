@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -141,6 +142,23 @@ def test_quality_keeps_prose_and_drops_noise(spark, texts):
     assert np.mean([kept[i] for i in range(400)]) > 0.97
 
 
+def test_frequent_ngrams_take_little_memory_without_arrow(spark):
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    gram = F.translate(F.format_string("%05d", F.col("id")), "0123456789", "abcdefghij").alias("gram")
+    costs = spark.range(100_000).select(gram, (F.col("id") + 1).alias("n"), F.lit(2.0).alias("bits"))
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    tracemalloc.start()
+    try:
+        keys, values = quality.frequent(costs, 18)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(setting, before)
+    assert (keys != 0).sum() > 90_000 and (values[keys != 0] == 2).all()
+    assert peak < 20_000_000
+
+
 def test_quality_of_empty_tables(spark, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.judge(texts.where("false"), labels).count() == 0
